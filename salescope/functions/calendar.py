@@ -1,0 +1,34 @@
+"""Calendar helpers over zone-less timestamps."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def year_of(ts: Column | str) -> Column:
+    """Calendar year as int (``YEAR(d)``)."""
+    return F.year(ts)
+
+
+def day_of(ts: Column | str) -> Column:
+    """Calendar date of a timestamp; the time of day is dropped."""
+    return F.to_date(ts)
+
+
+def weekday_number(ts: Column | str) -> Column:
+    """1 for Sunday to 7 for Saturday, from the calendar date."""
+    return F.dayofweek(F.to_date(ts))
+
+
+def is_weekend(ts: Column | str) -> Column:
+    return weekday_number(ts).isin(1, 7)
+
+
+def quarter_start(ts: Column | str) -> Column:
+    """First day of the calendar quarter."""
+    return F.to_date(F.date_trunc("quarter", ts))
+
+
+def month_end(ts: Column | str) -> Column:
+    return F.last_day(ts)
