@@ -31,8 +31,8 @@ def order_line_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_tables(spark, data_dir)
-    return cur.order_line_quarantine(t.order_detail, t.order_header, t.product)
+    c = curated(spark, data_dir)
+    return c.lines_judged.where("rule IS NOT NULL").select("line_id", "order_id", "product_id", "order_qty", "rule")
 
 
 def order_reason_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def cost_history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_header_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     c = curated(spark, data_dir)
-    return cur.order_header_quarantine(c.orders, c.t.territory)
+    return cur.order_header_quarantine(c.orders, c.t.territory, c.t.is_small("territory"))
 
 
 def order_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,16 +18,19 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded(df: DataFrame, small: bool | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven small.
 
-    Beyond the bound the hint is left off and Spark plans a shuffle join, where
-    adaptive execution splits hot keys.
+    ``small`` passes a check already made (e.g. cached per table); otherwise
+    the rows are counted here. Beyond the bound the hint is left off and Spark
+    plans a shuffle join, where adaptive execution splits hot keys.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    if small is None:
+        small = fits_broadcast(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def left_lookup(fact: DataFrame, dim: DataFrame, keys: Sequence[str] | str,
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                small: bool | None = None) -> DataFrame:
     """``fact LEFT JOIN dim USING keys``, many-to-one; misses get null attributes."""
-    return fact.join(bounded(dim, max_rows), keys if isinstance(keys, str) else list(keys), "left")
+    return fact.join(bounded(dim, small), keys if isinstance(keys, str) else list(keys), "left")

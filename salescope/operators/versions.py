@@ -20,18 +20,19 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_version(df: DataFrame, key: str, version: str, versions_col: str | None = "versions") -> DataFrame:
     """Keep, per ``key``, the row with the highest ``version``; count distinct versions.
 
-    Rows sharing (key, version) must be identical, so copies count once. The
-    plan is one shuffle on ``key``: the input is clustered by key, copies are
-    dropped within that clustering, and the winning row is taken with
-    ``max_by`` in the same partitions. Keys are order ids, which are never hot.
+    Rows sharing (key, version) must be identical, so copies are dropped first;
+    after that the highest version of a key is a single row, and taking each
+    column with its own ``max_by`` returns that row's values. Separate
+    aggregates (rather than one struct) let the optimizer drop every column a
+    report does not read, down to the Parquet scan. The plan is one shuffle on
+    ``key``: copies are dropped and versions merged in the same partitions.
+    Keys are order ids, which are never hot.
     """
     cols = df.columns
     others = [c for c in cols if c not in (key, version)]
     clustered = df.repartition(key).dropDuplicates([key, version])
-    aggs = [F.max_by(F.struct(*others), F.col(version)).alias("_row"), F.max(version).alias(version)]
+    aggs = [F.max(version).alias(version)] + [F.max_by(c, version).alias(c) for c in others]
     if versions_col:
         aggs.append(F.count(F.lit(1)).cast("int").alias(versions_col))
     merged = clustered.groupBy(key).agg(*aggs)
-    extra = [versions_col] if versions_col else []
-    flat = merged.select(key, version, *[F.col("_row")[c].alias(c) for c in others], *extra)
-    return flat.select(*cols, *extra)
+    return merged.select(*cols, *([versions_col] if versions_col else []))

@@ -38,15 +38,16 @@ def _flag_known(df: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame
     return df.join(known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _flag_known_small(df: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
+def _flag_known_small(df: DataFrame, ids: DataFrame, key: str, flag: str, small: bool | None) -> DataFrame:
     known = ids.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return df.join(bounded(known), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return df.join(bounded(known, small), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 LINE_RULE_ORDER = ("orphan_order", "unknown_product", "bad_quantity")
 
 
-def order_lines_judged(order_detail: DataFrame, order_header: DataFrame, product: DataFrame) -> DataFrame:
+def order_lines_judged(order_detail: DataFrame, order_header: DataFrame, product: DataFrame,
+                       small_product: bool | None = None) -> DataFrame:
     """Distinct order lines with ``rule``: the first rule broken, or null when valid.
 
     Copies of a line share its order id, so lines are clustered by order id,
@@ -55,7 +56,7 @@ def order_lines_judged(order_detail: DataFrame, order_header: DataFrame, product
     """
     lines = order_detail.repartition("order_id").dropDuplicates(["order_id", "line_id"])
     lines = _flag_known(lines, order_header, "order_id", "_known_order")
-    lines = _flag_known_small(lines, product, "product_id", "_known_product")
+    lines = _flag_known_small(lines, product, "product_id", "_known_product", small_product)
     rule = (F.when(~F.col("_known_order"), F.lit("orphan_order"))
              .when(~F.col("_known_product"), F.lit("unknown_product"))
              .when(~(F.col("order_qty") > 0), F.lit("bad_quantity")))
@@ -74,19 +75,21 @@ def order_line_quarantine(order_detail: DataFrame, order_header: DataFrame, prod
     return judged.where(F.col("rule").isNotNull()).select("line_id", "order_id", "product_id", "order_qty", "rule")
 
 
-def order_reason_clean(order_reason: DataFrame, order_header: DataFrame, sales_reason: DataFrame) -> DataFrame:
+def order_reason_clean(order_reason: DataFrame, order_header: DataFrame, sales_reason: DataFrame,
+                       small_reason: bool | None = None) -> DataFrame:
     """Distinct order-reason links, flagged when the order or the reason is unknown."""
     links = order_reason.repartition("order_id").dropDuplicates(["order_id", "reason_id"])
     links = _flag_known(links, order_header, "order_id", "known_order")
-    links = _flag_known_small(links, sales_reason, "reason_id", "known_reason")
+    links = _flag_known_small(links, sales_reason, "reason_id", "known_reason", small_reason)
     return links.select("order_id", "reason_id", "modified_at", "known_order", "known_reason")
 
 
-def purchase_line_judged(purchase_detail: DataFrame, purchase_header: DataFrame, product: DataFrame) -> DataFrame:
+def purchase_line_judged(purchase_detail: DataFrame, purchase_header: DataFrame, product: DataFrame,
+                         small_product: bool | None = None) -> DataFrame:
     """Distinct purchase lines with ``rule``: null when valid, else the first rule broken."""
     lines = purchase_detail.repartition("purchase_id").dropDuplicates(["purchase_id", "line_id"])
     lines = _flag_known(lines, purchase_header, "purchase_id", "_known_purchase")
-    lines = _flag_known_small(lines, product, "product_id", "_known_product")
+    lines = _flag_known_small(lines, product, "product_id", "_known_product", small_product)
     rule = (F.when(~F.col("_known_purchase"), F.lit("orphan_purchase"))
              .when(~F.col("_known_product"), F.lit("unknown_product"))
              .when(~(F.col("order_qty") > 0), F.lit("bad_quantity"))
@@ -94,14 +97,15 @@ def purchase_line_judged(purchase_detail: DataFrame, purchase_header: DataFrame,
     return lines.withColumn("rule", rule).select(*purchase_detail.columns, "rule")
 
 
-def product_hierarchy(product: DataFrame, product_subcategory: DataFrame, product_category: DataFrame) -> DataFrame:
+def product_hierarchy(product: DataFrame, product_subcategory: DataFrame, product_category: DataFrame,
+                      small: bool | None = None) -> DataFrame:
     """One row per product with its subcategory and category names, exactly as stored."""
     sub = product_subcategory.select("subcategory_id", F.col("name").alias("subcategory"),
                                      "category_id")
     cat = product_category.select("category_id", F.col("name").alias("category"))
-    sub = sub.join(bounded(cat), "category_id", "left")
+    sub = sub.join(bounded(cat, small), "category_id", "left")
     out = product.select("product_id", F.col("name").alias("product_name"), "subcategory_id",
-                         "finished_goods").join(bounded(sub), "subcategory_id", "left")
+                         "finished_goods").join(bounded(sub, small), "subcategory_id", "left")
     return out.select("product_id", "product_name", "subcategory_id", "subcategory", "category_id",
                       "category", "finished_goods")
 
@@ -128,10 +132,10 @@ def cost_history_overlaps(product_cost_history: DataFrame) -> DataFrame:
     return overlapping.select("product_id", "start_date", "end_date", "next_start", "standard_cost")
 
 
-def order_header_quarantine(current: DataFrame, territory: DataFrame) -> DataFrame:
+def order_header_quarantine(current: DataFrame, territory: DataFrame, small: bool | None = None) -> DataFrame:
     """One row per current order and consistency rule it breaks."""
     ids = territory.select("territory_id").where(F.col("territory_id").isNotNull()).distinct()
-    flagged = current.join(bounded(ids.withColumn("_known_territory", F.lit(True))), "territory_id", "left")
+    flagged = current.join(bounded(ids.withColumn("_known_territory", F.lit(True)), small), "territory_id", "left")
     order_day = F.to_date("order_date")
     checks = [
         (F.col("total_due").isNull(), "missing_total"),
@@ -175,7 +179,8 @@ class Curated:
 
     @cached_property
     def lines_judged(self) -> DataFrame:
-        return order_lines_judged(self.t.order_detail, self.t.order_header, self.t.product)
+        return order_lines_judged(self.t.order_detail, self.t.order_header, self.t.product,
+                                  self.t.is_small("product"))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -183,7 +188,8 @@ class Curated:
 
     @cached_property
     def reasons(self) -> DataFrame:
-        return order_reason_clean(self.t.order_reason, self.t.order_header, self.t.sales_reason)
+        return order_reason_clean(self.t.order_reason, self.t.order_header, self.t.sales_reason,
+                                  self.t.is_small("sales_reason"))
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -191,11 +197,18 @@ class Curated:
 
     @cached_property
     def purchase_lines(self) -> DataFrame:
-        return purchase_line_judged(self.t.purchase_detail, self.t.purchase_header, self.t.product)
+        return purchase_line_judged(self.t.purchase_detail, self.t.purchase_header, self.t.product,
+                                    self.t.is_small("product"))
 
     @cached_property
     def products(self) -> DataFrame:
-        return product_hierarchy(self.t.product, self.t.product_subcategory, self.t.product_category)
+        return product_hierarchy(self.t.product, self.t.product_subcategory, self.t.product_category,
+                                 self.small_products)
+
+    @cached_property
+    def small_products(self) -> bool:
+        """Whether the product catalogue tables are proven small enough to broadcast."""
+        return self.t.is_small("product", "product_subcategory", "product_category")
 
     @cached_property
     def cost_periods(self) -> DataFrame:

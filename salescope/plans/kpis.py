@@ -61,7 +61,7 @@ def territory_revenue_growth(c: Curated) -> DataFrame:
     per_id = period_total(c.orders, "order_date", "total_due", by=["territory_id"], out="revenue")
     terr = c.t.territory.select("territory_id", F.col("name").alias("territory"), "country_code",
                                 "territory_group")
-    named = per_id.join(bounded(terr), "territory_id", "left")
+    named = per_id.join(bounded(terr, c.t.is_small("territory")), "territory_id", "left")
     keys = ["territory", "country_code", "territory_group"]
     grouped = named.groupBy("year", *keys).agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
     out = period_growth(grouped, "year", "revenue", by=keys, label="whole")
@@ -150,7 +150,7 @@ def sales_reason_counts(c: Curated) -> DataFrame:
     """
     per_id = c.reasons.groupBy("reason_id").agg(F.count(F.lit(1)).alias("_n"))
     reasons = c.t.sales_reason.select("reason_id", F.col("name").alias("reason"), "reason_type")
-    named = per_id.join(bounded(reasons), "reason_id", "left")
+    named = per_id.join(bounded(reasons, c.t.is_small("sales_reason")), "reason_id", "left")
     counts = named.groupBy("reason", "reason_type").agg(
         F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("_n"))), F.lit(0)).cast("long")
         .alias("reason_count"))

@@ -45,6 +45,18 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.data_dir, name)
         return self._frames[name]
 
+    def is_small(self, *names: str) -> bool:
+        """Whether each named table has at most ``BROADCAST_MAX_ROWS`` rows (checked once per table)."""
+        from salescope.operators.lookup import fits_broadcast
+
+        cache = self.__dict__.setdefault("_small", {})
+        for name in names:
+            if name not in cache:
+                cache[name] = fits_broadcast(getattr(self, name))
+            if not cache[name]:
+                return False
+        return True
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables replaced, e.g. by already curated versions."""
         merged = dict(self._frames)
