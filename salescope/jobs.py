@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import curated as cur
-from salescope.plans import kpis, rfm, subcategory
+from salescope.plans import approx, audit, customers, kpis, products, purchasing, rfm, subcategory
 from salescope.plans.curated import Curated
 from salescope.sources.tables import load_tables
 
@@ -180,3 +180,121 @@ def customer_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_scores_approx(curated(spark, data_dir))
+
+
+# Customer and calendar reports
+
+def distinct_customers_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.distinct_customers_yearly(curated(spark, data_dir))
+
+
+def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_summary(curated(spark, data_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.new_vs_returning_customers(curated(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(curated(spark, data_dir))
+
+
+def customer_order_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_order_interval(curated(spark, data_dir))
+
+
+def territory_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.territory_revenue_share(curated(spark, data_dir))
+
+
+def average_order_value_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.average_order_value_growth(curated(spark, data_dir))
+
+
+def weekday_revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.weekday_revenue_profile(curated(spark, data_dir))
+
+
+def daily_revenue_rolling_28d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.daily_revenue_rolling_28d(curated(spark, data_dir))
+
+
+def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.daily_revenue_anomalies(curated(spark, data_dir))
+
+
+# Product reports
+
+def product_revenue_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_revenue_top10(curated(spark, data_dir))
+
+
+def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_revenue_pareto(curated(spark, data_dir))
+
+
+def gross_margin_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.gross_margin_by_subcategory(curated(spark, data_dir))
+
+
+def product_sales_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_sales_lifecycle(curated(spark, data_dir))
+
+
+# Purchasing reports
+
+def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchasing.purchase_price_variance(curated(spark, data_dir))
+
+
+def purchase_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchasing.purchase_rejection_rate(curated(spark, data_dir))
+
+
+# Feed audit and history
+
+def order_subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.order_subtotal_reconciliation(curated(spark, data_dir))
+
+
+def order_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.order_version_audit(curated(spark, data_dir))
+
+
+def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.late_arrival_restatement(curated(spark, data_dir))
+
+
+def order_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.order_lead_time(curated(spark, data_dir))
+
+
+def reason_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.reason_revenue(curated(spark, data_dir))
+
+
+def reason_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.reason_pair_counts(curated(spark, data_dir))
+
+
+# Sketches and frequent patterns
+
+def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.order_value_quantiles_approx(curated(spark, data_dir))
+
+
+def distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.distinct_customers_approx(curated(spark, data_dir))
+
+
+def heavy_hitter_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_products_approx(curated(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.frequent_itemsets(curated(spark, data_dir))
+
+
+def basket_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.basket_pair_affinity(curated(spark, data_dir))
