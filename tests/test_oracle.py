@@ -3,7 +3,7 @@
 import pytest
 
 from salescope import jobs
-from salescope.plans import curated_sql, kpis_sql, rfm_sql, subcategory_sql
+from salescope.plans import curated_sql, kpis_sql, reports_sql, rfm_sql, subcategory_sql
 from tests.compare import assert_same_rows, duck_connection
 
 CASES = {
@@ -44,6 +44,29 @@ CASES = {
     "rfm_yearly_snapshot": rfm_sql.RFM_YEARLY_SNAPSHOT_SQL,
     "rfm_segment_transitions": rfm_sql.RFM_SEGMENT_TRANSITIONS_SQL,
     "customer_revenue_deciles": rfm_sql.CUSTOMER_REVENUE_DECILES_SQL,
+    "distinct_customers_yearly": reports_sql.DISTINCT_CUSTOMERS_YEARLY_SQL,
+    "customer_summary": reports_sql.CUSTOMER_SUMMARY_SQL,
+    "new_vs_returning_customers": reports_sql.NEW_VS_RETURNING_CUSTOMERS_SQL,
+    "cohort_retention": reports_sql.COHORT_RETENTION_SQL,
+    "customer_order_interval": reports_sql.CUSTOMER_ORDER_INTERVAL_SQL,
+    "territory_revenue_share": reports_sql.TERRITORY_REVENUE_SHARE_SQL,
+    "average_order_value_growth": reports_sql.AVERAGE_ORDER_VALUE_GROWTH_SQL,
+    "weekday_revenue_profile": reports_sql.WEEKDAY_REVENUE_PROFILE_SQL,
+    "daily_revenue_rolling_28d": reports_sql.DAILY_REVENUE_ROLLING_28D_SQL,
+    "daily_revenue_anomalies": reports_sql.DAILY_REVENUE_ANOMALIES_SQL,
+    "product_revenue_top10": reports_sql.PRODUCT_REVENUE_TOP10_SQL,
+    "product_revenue_pareto": reports_sql.PRODUCT_REVENUE_PARETO_SQL,
+    "gross_margin_by_subcategory": reports_sql.GROSS_MARGIN_BY_SUBCATEGORY_SQL,
+    "product_sales_lifecycle": reports_sql.PRODUCT_SALES_LIFECYCLE_SQL,
+    "purchase_price_variance": reports_sql.PURCHASE_PRICE_VARIANCE_SQL,
+    "purchase_rejection_rate": reports_sql.PURCHASE_REJECTION_RATE_SQL,
+    "order_subtotal_reconciliation": reports_sql.ORDER_SUBTOTAL_RECONCILIATION_SQL,
+    "order_version_audit": reports_sql.ORDER_VERSION_AUDIT_SQL,
+    "late_arrival_restatement": reports_sql.LATE_ARRIVAL_RESTATEMENT_SQL,
+    "order_lead_time": reports_sql.ORDER_LEAD_TIME_SQL,
+    "reason_revenue": reports_sql.REASON_REVENUE_SQL,
+    "reason_pair_counts": reports_sql.REASON_PAIR_COUNTS_SQL,
+    "basket_pair_affinity": reports_sql.BASKET_PAIR_AFFINITY_SQL,
 }
 
 
