@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import curated as cur
-from salescope.plans import approx, audit, customers, kpis, products, purchasing, rfm, subcategory
+from salescope.plans import approx, audit, customers, kpis, models, products, purchasing, refresh, rfm, subcategory
+from salescope.streaming import daily, upsert
 from salescope.plans.curated import Curated
 from salescope.sources.tables import load_tables
 
@@ -298,3 +299,43 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.basket_pair_affinity(curated(spark, data_dir))
+
+
+# Models
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(curated(spark, data_dir))
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.churn_prediction(curated(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.revenue_forecast(curated(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_lifetime_value(curated(spark, data_dir))
+
+
+# Streams and the publishing run (these start work when called)
+
+def order_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upsert.order_stream_upsert(spark, data_dir)
+
+
+def purchase_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upsert.purchase_stream_upsert(spark, data_dir)
+
+
+def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.daily_revenue_stream(spark, data_dir)
+
+
+def watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.watermarked_daily_revenue(spark, data_dir)
+
+
+def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.kpi_refresh(spark, data_dir)

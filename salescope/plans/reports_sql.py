@@ -226,3 +226,7 @@ SELECT p.product_a, p.product_b, p.pair_orders, p.pair_orders / n.n AS support,
        p.pair_orders / sa.f AS confidence_ab, p.pair_orders / sb.f AS confidence_ba,
        p.pair_orders * n.n / (sa.f * sb.f) AS lift
 FROM p, n, s sa, s sb WHERE sa.product_id = p.product_a AND sb.product_id = p.product_b"""
+
+DAILY_REVENUE_SQL = f"""WITH {CURRENT_ORDERS}
+SELECT CAST(order_date AS DATE) AS order_day, COUNT(*) AS orders, CAST(SUM(total_due) AS DECIMAL(29,4)) AS revenue
+FROM oc GROUP BY 1"""
