@@ -63,3 +63,18 @@ def label_whole(current: Column | str, previous: Column | str) -> Column:
 
 
 LABEL_STYLES = {"grouped": label_grouped, "plain": label_plain}
+
+
+def percent_label(current: Column | str, previous: Column | str, style: str = "grouped",
+                  pct: Column | None = None) -> Column:
+    """Growth of ``current`` over ``previous`` as text in one of three styles.
+
+    ``grouped`` gives ``1,523.03%``, ``plain`` ``1523.03%`` and ``whole`` the
+    exact ratio rounded to a whole number, printed ``2295.00%``. ``pct`` may
+    pass an already computed ``growth_pct`` column. Null when growth is null.
+    """
+    if style == "whole":
+        return label_whole(current, previous)
+    if style not in LABEL_STYLES:
+        raise ValueError(f"unknown label style {style!r}")
+    return LABEL_STYLES[style](pct if pct is not None else growth_pct(current, previous))

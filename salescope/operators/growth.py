@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.growth import growth_pct, label_grouped, label_plain, label_whole
+from salescope.functions.growth import growth_pct, percent_label
 
 
 def period_total(df: DataFrame, time: str, value: str, by: Sequence[str] = (),
@@ -43,14 +43,7 @@ def period_growth(df: DataFrame, period: Sequence[str] | str, value: str, by: Se
 
 
 def _label(style: str, value: str, prev: str, pct: str | None) -> Column:
-    if style == "whole":
-        return label_whole(F.col(value), F.col(prev))
-    pct_col = F.col(pct) if pct else growth_pct(F.col(value), F.col(prev))
-    if style == "grouped":
-        return label_grouped(pct_col)
-    if style == "plain":
-        return label_plain(pct_col)
-    raise ValueError(f"unknown label style {style!r}")
+    return percent_label(F.col(value), F.col(prev), style, F.col(pct) if pct else None)
 
 
 def net_by_period(inflow: DataFrame, outflow: DataFrame, period: str, value: str,

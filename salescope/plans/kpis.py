@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.growth import growth_pct, label_plain
+from salescope.operators.breakdown import day_type_average, dimension_total, label_frequency, total_variance
 from salescope.operators.growth import net_by_period, period_growth, period_total
-from salescope.operators.lookup import bounded
 from salescope.plans.curated import Curated
 
 MONEY_SUM = T.DecimalType(29, 4)
@@ -58,12 +58,12 @@ def territory_revenue_growth(c: Curated) -> DataFrame:
     and only then looked up in the territory table, so the lookup and the
     regrouping run on that small table. Unknown or null ids form one group.
     """
-    per_id = period_total(c.orders, "order_date", "total_due", by=["territory_id"], out="revenue")
+    orders = c.orders.select(F.year("order_date").alias("year"), "territory_id", "total_due")
     terr = c.t.territory.select("territory_id", F.col("name").alias("territory"), "country_code",
                                 "territory_group")
-    named = per_id.join(bounded(terr, c.t.is_small("territory")), "territory_id", "left")
     keys = ["territory", "country_code", "territory_group"]
-    grouped = named.groupBy("year", *keys).agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+    grouped = dimension_total(orders, terr, "territory_id", keys, "total_due", by=["year"], out="revenue",
+                              small=c.t.is_small("territory"), result_type=MONEY_SUM)
     out = period_growth(grouped, "year", "revenue", by=keys, label="whole")
     ordered = out.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("year").asc_nulls_first())
     return ordered.select("year", *keys, "revenue", "prev_revenue", *GROWTH_COLS)
@@ -86,36 +86,14 @@ def quantity_growth(c: Curated) -> DataFrame:
     return out.select("year", "quantity", "prev_quantity", *GROWTH_COLS).orderBy("year")
 
 
-def _daily_quantities(c: Curated) -> DataFrame:
-    q = _order_quantities(c)
-    day = F.to_date("order_date")
-    return q.groupBy(day.alias("day")).agg(F.sum("qty").alias("total"))
-
-
 def weekday_weekend_quantity(c: Curated, truncate: bool = True) -> DataFrame:
     """Per year, mean daily units on weekdays and on weekend days.
 
     Daily totals are per calendar date; dates whose orders have no clean line
     count nowhere. ``truncate`` cuts the means toward zero to whole numbers.
     """
-    daily = _daily_quantities(c)
-    weekend = F.dayofweek("day").isin(1, 7)
-    has = F.col("total").isNotNull()
-    yearly = daily.groupBy(F.year("day").alias("year")).agg(
-        F.sum(F.when(~weekend, F.col("total"))).alias("_wd_sum"),
-        F.count(F.when(~weekend & has, F.lit(1))).alias("_wd_n"),
-        F.sum(F.when(weekend, F.col("total"))).alias("_we_sum"),
-        F.count(F.when(weekend & has, F.lit(1))).alias("_we_n"),
-    )
-    if truncate:
-        avg_wd = F.call_function("div", F.col("_wd_sum"), F.nullif(F.col("_wd_n"), F.lit(0)))
-        avg_we = F.call_function("div", F.col("_we_sum"), F.nullif(F.col("_we_n"), F.lit(0)))
-        cols = [avg_wd.cast("long").alias("avg_weekday"), avg_we.cast("long").alias("avg_weekend")]
-    else:
-        avg_wd = F.col("_wd_sum").cast("double") / F.nullif(F.col("_wd_n"), F.lit(0)).cast("double")
-        avg_we = F.col("_we_sum").cast("double") / F.nullif(F.col("_we_n"), F.lit(0)).cast("double")
-        cols = [avg_wd.alias("avg_weekday"), avg_we.alias("avg_weekend")]
-    return yearly.select("year", *cols).orderBy("year")
+    daily = day_type_average(_order_quantities(c), "order_date", "qty", truncate=truncate)
+    return daily.orderBy("year")
 
 
 def weekday_weekend_quantity_exact(c: Curated) -> DataFrame:
@@ -132,11 +110,9 @@ def cost_vs_budget(c: Curated) -> DataFrame:
     totals come from one pass over a tagged union, so there is always exactly
     one row and an empty side gives null.
     """
-    actual = c.t.purchase_detail.dropDuplicates(["line_id"]).select(
-        F.col("line_total").alias("_a"), F.lit(None).cast(T.DecimalType(19, 4)).alias("_b"))
-    budget = c.t.product_cost_history.dropDuplicates(["product_id", "start_date"]).select(
-        F.lit(None).cast(T.DecimalType(19, 4)).alias("_a"), F.col("standard_cost").alias("_b"))
-    totals = actual.unionByName(budget).agg(F.sum("_a").alias("actual_cost"), F.sum("_b").alias("budget_cost"))
+    actual = c.t.purchase_detail.dropDuplicates(["line_id"])
+    budget = c.t.product_cost_history.dropDuplicates(["product_id", "start_date"])
+    totals = total_variance(actual, budget, "line_total", "standard_cost", "actual_cost", "budget_cost")
     pct = growth_pct(F.col("actual_cost"), F.col("budget_cost"))
     return totals.select("actual_cost", "budget_cost", pct.alias("growth_pct"),
                          label_plain(pct).alias("growth_label"))
@@ -148,12 +124,9 @@ def sales_reason_counts(c: Curated) -> DataFrame:
     Links are counted per reason id first; only that small table meets the
     reason names. Links to unknown reasons form one (null, null, 0) row.
     """
-    per_id = c.reasons.groupBy("reason_id").agg(F.count(F.lit(1)).alias("_n"))
     reasons = c.t.sales_reason.select("reason_id", F.col("name").alias("reason"), "reason_type")
-    named = per_id.join(bounded(reasons, c.t.is_small("sales_reason")), "reason_id", "left")
-    counts = named.groupBy("reason", "reason_type").agg(
-        F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("_n"))), F.lit(0)).cast("long")
-        .alias("reason_count"))
+    counts = label_frequency(c.reasons, reasons, "reason_id", ["reason", "reason_type"], out="reason_count",
+                             small=c.t.is_small("sales_reason"))
     return counts.orderBy("reason_count", F.col("reason").asc_nulls_first(), F.col("reason_type").asc_nulls_first())
 
 
