@@ -115,6 +115,14 @@ def revenue_by_channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.revenue_by_channel_growth(curated(spark, data_dir))
 
 
+def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.order_status_funnel(curated(spark, data_dir))
+
+
+def ship_method_freight(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.ship_method_freight(curated(spark, data_dir))
+
+
 def salesperson_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.salesperson_revenue_growth(curated(spark, data_dir))
 

@@ -9,7 +9,7 @@ a handful of rows per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,3 +161,33 @@ def vendor_spend_growth(c: Curated) -> DataFrame:
         F.count(F.lit(1)).alias("purchases"), F.sum("total_due").alias("spend"))
     out = period_growth(yearly, "year", "spend", by=["vendor_id"], label=None)
     return out.select("year", "vendor_id", "purchases", "spend", "prev_spend", "growth_pct")
+
+
+# Order status codes of the order header and their names.
+ORDER_STATUS_NAMES = {1: "in process", 2: "approved", 3: "backordered", 4: "rejected", 5: "shipped", 6: "cancelled"}
+
+
+def order_status_funnel(c: Curated) -> DataFrame:
+    """Current orders per order year and status, with each status's share of the year's orders.
+
+    Follows how many orders of a year are still in process, approved, back
+    ordered, rejected, shipped or cancelled. The yearly total comes from a
+    window over the already aggregated (year, status) rows, a few dozen rows.
+    """
+    names = F.create_map(*[x for code, name in ORDER_STATUS_NAMES.items() for x in (F.lit(code), F.lit(name))])
+    counts = c.orders.groupBy(F.year("order_date").alias("year"), "status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_due").alias("revenue"))
+    share = F.col("orders").cast("double") / F.sum("orders").over(Window.partitionBy("year"))
+    return counts.select("year", "status", names[F.col("status")].alias("status_name"), "orders", "revenue",
+                         share.alias("order_share"))
+
+
+def ship_method_freight(c: Curated) -> DataFrame:
+    """Freight per order year and ship method, its share of the subtotal, and growth per method."""
+    yearly = c.orders.groupBy(F.year("order_date").alias("year"), "ship_method_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("freight").alias("freight"), F.sum("subtotal").alias("subtotal"))
+    share = F.col("freight").cast("double") / F.nullif(F.col("subtotal"), F.lit(0)).cast("double")
+    out = period_growth(yearly.withColumn("freight_share", share), "year", "freight", by=["ship_method_id"],
+                        label=None)
+    return out.select("year", "ship_method_id", "orders", "subtotal", "freight_share", "freight", "prev_freight",
+                      "growth_pct")

@@ -97,3 +97,23 @@ VENDOR_SPEND_GROWTH_SQL = growth_query(
     f"""SELECT {YEAR} AS year, vendor_id, COUNT(*) AS purchases, SUM(total_due) AS spend
         FROM pc GROUP BY 1, 2""",
     ["year"], "spend", "DECIMAL(29,4)", by=["vendor_id"], extra=["purchases"], style=None)
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+WITH {CURRENT_ORDERS},
+counts AS (SELECT {YEAR} AS year, status, COUNT(*) AS orders, SUM(total_due) AS revenue FROM oc GROUP BY 1, 2)
+SELECT year, status,
+  CASE status WHEN 1 THEN 'in process' WHEN 2 THEN 'approved' WHEN 3 THEN 'backordered'
+              WHEN 4 THEN 'rejected' WHEN 5 THEN 'shipped' WHEN 6 THEN 'cancelled' END AS status_name,
+  orders, CAST(revenue AS DECIMAL(29,4)) AS revenue,
+  CAST(orders AS DOUBLE) / SUM(orders) OVER (PARTITION BY year) AS order_share
+FROM counts
+"""
+
+SHIP_METHOD_FREIGHT_SQL = growth_query(
+    [CURRENT_ORDERS],
+    f"""SELECT {YEAR} AS year, ship_method_id, COUNT(*) AS orders, SUM(freight) AS freight,
+               CAST(SUM(subtotal) AS DECIMAL(29,4)) AS subtotal,
+               CAST(SUM(freight) AS DOUBLE) / CAST(NULLIF(SUM(subtotal), 0) AS DOUBLE) AS freight_share
+        FROM oc GROUP BY 1, 2""",
+    ["year"], "freight", "DECIMAL(29,4)", by=["ship_method_id"], extra=["orders", "subtotal", "freight_share"],
+    style=None)

@@ -30,6 +30,8 @@ CASES = {
     "monthly_revenue_growth": kpis_sql.MONTHLY_REVENUE_GROWTH_SQL,
     "revenue_by_channel_growth": kpis_sql.REVENUE_BY_CHANNEL_GROWTH_SQL,
     "salesperson_revenue_growth": kpis_sql.SALESPERSON_REVENUE_GROWTH_SQL,
+    "order_status_funnel": kpis_sql.ORDER_STATUS_FUNNEL_SQL,
+    "ship_method_freight": kpis_sql.SHIP_METHOD_FREIGHT_SQL,
     "vendor_spend_growth": kpis_sql.VENDOR_SPEND_GROWTH_SQL,
     "subcategory_revenue_growth": subcategory_sql.SUBCATEGORY_REVENUE_GROWTH_SQL,
     "focus_revenue_growth": subcategory_sql.FOCUS_REVENUE_GROWTH_SQL,
