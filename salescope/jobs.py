@@ -123,6 +123,10 @@ def ship_method_freight(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.ship_method_freight(curated(spark, data_dir))
 
 
+def special_offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.special_offer_uplift(curated(spark, data_dir))
+
+
 def salesperson_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.salesperson_revenue_growth(curated(spark, data_dir))
 

@@ -191,3 +191,23 @@ def ship_method_freight(c: Curated) -> DataFrame:
                         label=None)
     return out.select("year", "ship_method_id", "orders", "subtotal", "freight_share", "freight", "prev_freight",
                       "growth_pct")
+
+
+def special_offer_uplift(c: Curated) -> DataFrame:
+    """Per order year and special offer: orders, lines, units, mean discount and revenue, with revenue growth.
+
+    Weighs how deep an offer's discount is against the volume it carries.
+    Clean lines and current orders are both clustered by order id, so the join
+    that gives each line its order year needs no further shuffle of the lines;
+    the per-offer sums are partial (map-side) before their shuffle, so an offer
+    that carries most lines is no hot spot.
+    """
+    dated = c.lines.join(c.orders.select("order_id", F.year("order_date").alias("year")), "order_id", "inner")
+    yearly = dated.groupBy("year", "special_offer_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
+        F.sum("order_qty").cast("long").alias("quantity"),
+        F.avg("unit_price_discount").cast("double").alias("avg_discount"),
+        F.sum("line_total").alias("revenue"))
+    out = period_growth(yearly, "year", "revenue", by=["special_offer_id"], label=None)
+    return out.select("year", "special_offer_id", "orders", "lines", "quantity", "avg_discount", "revenue",
+                      "prev_revenue", "growth_pct")

@@ -117,3 +117,12 @@ SHIP_METHOD_FREIGHT_SQL = growth_query(
         FROM oc GROUP BY 1, 2""",
     ["year"], "freight", "DECIMAL(29,4)", by=["ship_method_id"], extra=["orders", "subtotal", "freight_share"],
     style=None)
+
+SPECIAL_OFFER_UPLIFT_SQL = growth_query(
+    [CURRENT_ORDERS, CLEAN_LINES],
+    """SELECT CAST(year(o.order_date) AS INTEGER) AS year, l.special_offer_id,
+              COUNT(DISTINCT l.order_id) AS orders, COUNT(*) AS lines, CAST(SUM(l.order_qty) AS BIGINT) AS quantity,
+              CAST(AVG(l.unit_price_discount) AS DOUBLE) AS avg_discount, SUM(l.line_total) AS revenue
+       FROM cl l JOIN oc o ON o.order_id = l.order_id GROUP BY 1, 2""",
+    ["year"], "revenue", "DECIMAL(29,4)", by=["special_offer_id"],
+    extra=["orders", "lines", "quantity", "avg_discount"], style=None)

@@ -32,6 +32,7 @@ CASES = {
     "salesperson_revenue_growth": kpis_sql.SALESPERSON_REVENUE_GROWTH_SQL,
     "order_status_funnel": kpis_sql.ORDER_STATUS_FUNNEL_SQL,
     "ship_method_freight": kpis_sql.SHIP_METHOD_FREIGHT_SQL,
+    "special_offer_uplift": kpis_sql.SPECIAL_OFFER_UPLIFT_SQL,
     "vendor_spend_growth": kpis_sql.VENDOR_SPEND_GROWTH_SQL,
     "subcategory_revenue_growth": subcategory_sql.SUBCATEGORY_REVENUE_GROWTH_SQL,
     "focus_revenue_growth": subcategory_sql.FOCUS_REVENUE_GROWTH_SQL,

@@ -1,4 +1,7 @@
-"""Order status funnel and ship-method freight on hand-made rows, with a revised order and an unknown status."""
+"""Status funnel, ship-method freight and special-offer reports on hand-made rows.
+
+The rows include a revised order, an unknown status code and an order without lines.
+"""
 
 import datetime as dt
 from decimal import Decimal
@@ -48,3 +51,14 @@ def test_freight_share_and_growth_per_method(c):
     # A zero subtotal gives no share.
     assert got[(2012, 2)] == (1, Decimal("3.0000"), Decimal("0.0000"), None, None, None)
     assert len(got) == 4
+
+
+def test_special_offer_uplift_counts_lines_of_current_orders(c):
+    got = sorted((r.year, r.special_offer_id, r.orders, r.lines, r.quantity, r.avg_discount, r.revenue,
+                  r.prev_revenue, r.growth_pct) for r in kpis.special_offer_uplift(c).collect())
+    # Order 1's revision adds no line; order 9 has none.
+    assert got == [
+        (2011, 1, 3, 5, 12, 0.0, Decimal("12.0000"), None, None),
+        (2012, 1, 2, 2, 5, 0.0, Decimal("5.0000"), Decimal("12.0000"), Decimal("-58.33")),
+        (2014, 1, 2, 2, 12, 0.0, Decimal("12.0000"), Decimal("5.0000"), Decimal("140.00")),
+    ]
