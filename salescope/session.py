@@ -16,6 +16,12 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Checkpoint files of DataFrames that are no longer referenced are removed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Upsert streams keep one state row per order for as long as revisions may
+    # arrive, so state grows with the data: keep it in RocksDB on local disk
+    # rather than in executor heap, and commit only the changed keys.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
