@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import decontamination, simhash
+from salescope.llm import (
+    decontamination,
+    language_id,
+    quality_classifier,
+    quality_rules,
+    sentencepiece_codec,
+    simhash,
+    toxicity,
+)
+from salescope.llm.sampling import fold
 from salescope.sources.tables import table_path
 
 
@@ -25,3 +36,46 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for each document."""
+    return quality_rules.quality_verdicts(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, learned from labels outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    part = fold(F.col("doc_id"), quality_classifier.FOLDS)
+    model = quality_classifier.fit_quality_model(
+        docs.where(part != quality_classifier.HELD_OUT_FOLD), _table(spark, data_dir, "labels"))
+    return quality_classifier.quality_scores(docs, model).select(
+        "doc_id", F.coalesce(part == quality_classifier.HELD_OUT_FOLD, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= quality_classifier.GOOD_FROM).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document, learned from documents outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    part = fold(F.col("doc_id"), language_id.FOLDS)
+    model = language_id.fit_language_model(docs.where(part != language_id.HELD_OUT_FOLD))
+    return language_id.predict_languages(docs.drop("lang"), model).select(
+        "doc_id", F.coalesce(part == language_id.HELD_OUT_FOLD, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in each document, learned from labels outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    part = fold(F.col("doc_id"), toxicity.FOLDS)
+    model = toxicity.fit_severity_model(docs.where(part != toxicity.HELD_OUT_FOLD), _table(spark, data_dir, "labels"))
+    return toxicity.severity_scores(docs, model).select(
+        "doc_id", F.coalesce(part == toxicity.HELD_OUT_FOLD, F.lit(False)).alias("held_out"), "severity", "toxic_score",
+        (F.col("toxic_score") >= 0.5).alias("toxic_pred"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of each document, with the vocabulary file in the folder that TOKENIZER_DIR names."""
+    model = sentencepiece_codec.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return sentencepiece_codec.encode_texts(docs, model).select(
+        "doc_id", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"), "tokens")

@@ -36,6 +36,8 @@ MAX_BITS = 2
 HASH_SEED = 42
 BITS = 64
 SEGMENT_BITS = 4
+# Two embeddings with different segments: few unrelated fingerprints meet in both grids.
+GRID_TURNS = (0, 1)
 
 
 def text_fingerprint(text: bytes | None, shingle: int = SHINGLE_WORDS) -> int:
@@ -66,10 +68,18 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
                        fingerprint(F.col("text").cast("binary")).alias("fp"))
 
 
-def segment_counts(fp: Column) -> Column:
-    """The 16 set-bit counts of the 4-bit segments, packed into one number (4 bits each)."""
+def segment_counts(fp: Column, turn: int = 0) -> Column:
+    """Set-bit counts of 16 segments of 4 bits, packed into one number (4 bits each).
+
+    ``turn`` picks which bits make up a segment: neighbours for 0, bits
+    ``4 * turn + 1`` apart otherwise.
+    """
+    def rotated(by: int) -> Column:
+        return F.shiftleft(fp, by).bitwiseOR(F.shiftrightunsigned(fp, BITS - by)) if by else fp
+
     lowest = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(fp, i).bitwiseAND(lowest) for i in range(1, SEGMENT_BITS)), fp.bitwiseAND(lowest))
+    return sum((F.shiftrightunsigned(rotated(SEGMENT_BITS * turn * i), i).bitwiseAND(lowest)
+                for i in range(1, SEGMENT_BITS)), fp.bitwiseAND(lowest))
 
 
 def cells_within_one(cell: Column) -> Column:
@@ -89,9 +99,11 @@ def fingerprint_links(points: DataFrame) -> DataFrame:
     Every pair in reach is connected through links of its own group of at most
     65 patterns; pairs themselves are not listed.
     """
-    reach = points.select("fp", F.explode(cells_within_one(segment_counts(F.col("fp")))).alias("cell"))
-    shared = reach.groupBy("cell").count().where("count > 1").select("cell")
-    candidates = reach.join(shared, "cell", "left_semi").select("fp").distinct()
+    candidates = points
+    for turn in GRID_TURNS:
+        reach = candidates.select("fp", F.explode(cells_within_one(segment_counts(F.col("fp"), turn))).alias("cell"))
+        shared = reach.groupBy("cell").count().where("count > 1").select("cell")
+        candidates = materialize(reach.join(shared, "cell", "left_semi").select("fp").distinct())
     patterns = F.concat(F.array("fp"), F.transform(
         F.sequence(F.lit(0), F.lit(BITS - 1)),
         lambda bit: F.col("fp").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))))
