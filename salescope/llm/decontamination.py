@@ -181,16 +181,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     found = contamination(docs, benchmark, size)
     if remove == "documents":
         report = contamination_keys(found, docs)
-        return docs.join(bounded(report), _row_key(docs) == F.col("found_key"), "left_anti").select(*columns)
-    found = materialize(found.select(F.col("row_key").alias("found_key"), "hit_words"))
-    pieces = F.regexp_extract_all("text", F.lit(f"(?:{ANY_CASE_WORD})[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]*"),
-                                  F.lit(0))
-    lead = F.regexp_extract("text", r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*", 0)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col("hit_words"))
-    cleaned = F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(
-        F.concat(lead, F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), "")))
-    return (docs.join(bounded(found), _row_key(docs) == F.col("found_key"), "left")
-            .select(*[cleaned.alias("text") if c == "text" else docs[c] for c in docs.columns]))
+        return docs.join(bounded(report), _row_key(docs) == F.col("_found_key"), "left_anti").select(*columns)
+    found = materialize(found.select(F.col("row_key").alias("_found_key"), F.col("hit_words").alias("_hit_words")))
+    gap = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
+    joined = docs.join(bounded(found), _row_key(docs) == F.col("_found_key"), "left").select(
+        *columns, "_hit_words", F.when(F.col("_hit_words").isNotNull(), F.regexp_extract_all(
+            docs["text"], F.lit(f"(?:{ANY_CASE_WORD}){gap}"), F.lit(0))).alias("_pieces"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), F.col("_hit_words"))
+    cleaned = F.when(F.col("_hit_words").isNull(), F.col("text")).otherwise(F.concat(
+        F.regexp_extract("text", f"^{gap}", 0), F.array_join(F.transform(kept, lambda i: F.get("_pieces", i)), "")))
+    return joined.select(*[cleaned.alias("text") if c == "text" else F.col(c) for c in docs.columns])
 
 
 def contamination_keys(found: DataFrame, docs: DataFrame) -> DataFrame:
@@ -200,4 +200,4 @@ def contamination_keys(found: DataFrame, docs: DataFrame) -> DataFrame:
                         F.regexp_count("text", F.lit(ANY_CASE_WORD)).alias("n_words"))
     return materialize(hit.join(words, "row_key")
                        .where(CONTAMINATED_ONE_IN * F.col("n_hit") >= F.col("n_words"))
-                       .select(F.col("row_key").alias("found_key")).distinct())
+                       .select(F.col("row_key").alias("_found_key")).distinct())
