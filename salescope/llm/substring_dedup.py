@@ -14,7 +14,7 @@ suffixes within reach of a repeated sample are then sorted by their first
 
 Strings are sorted by names, hashes built by joining the names of halves, and
 dealt over tasks by name. A string that many documents share is sent once per
-batch of documents, so no task gathers all its copies.
+parcel of documents, so no task gathers all its copies.
 
 Defined results for odd input: null texts are empty; rows that repeat id and
 text count as occurrences of their own.
@@ -40,6 +40,8 @@ COVER = (1, 10, 11, 13, 27, 31, 68, 75, 83, 110, 115, 121)
 GROUP_BYTES = 64_000_000
 STRETCH_BYTES = 1 << 20
 KEY_BYTES = 16
+# Names that a task gathers before it deals them out.
+PARCEL_NAMES = 1_000_000
 _PARCEL = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("steps", pa.binary()),
                      ("names", pa.binary()), ("known", pa.binary())])
 _FOUND = pa.schema([("key", pa.binary()), ("steps", pa.binary())])
@@ -101,16 +103,25 @@ def _names_at(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def _packed(steps: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones; the upper bytes are nearly all zero."""
+    return steps.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
 def _steps(starts: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted positions of several documents as differences, which compress well."""
     steps = np.diff(starts, prepend=0)
     firsts = np.concatenate([[0], np.cumsum(counts)[:-1]])[counts > 0]
     steps[firsts] = starts[firsts]
-    return steps.astype(np.uint32).tobytes()
+    return _packed(steps)
 
 
 def _positions(steps: bytes, counts: np.ndarray) -> np.ndarray:
-    total = np.cumsum(np.frombuffer(steps, np.uint32).astype(np.int64))
+    total = np.cumsum(_unpacked(steps))
     ends = np.cumsum(counts)
     before = np.where(ends - counts > 0, total[np.maximum(ends - counts - 1, 0)], 0) if len(total) else counts * 0
     return total - np.repeat(before, counts)
@@ -172,7 +183,7 @@ def _repeats(parcels: pa.Table, name_bytes: int) -> pa.Table:
         bounds = np.concatenate([[0], np.cumsum(hits)])
         for i in np.flatnonzero(hits):
             found_keys.append(row["keys"][KEY_BYTES * i:KEY_BYTES * (i + 1)])
-            found_steps.append(np.diff(chosen[bounds[i]:bounds[i + 1]], prepend=0).astype(np.uint32).tobytes())
+            found_steps.append(_packed(np.diff(chosen[bounds[i]:bounds[i + 1]], prepend=0)))
     return pa.table([pa.array(found_keys, pa.binary()), pa.array(found_steps, pa.binary())], schema=_FOUND)
 
 
@@ -183,8 +194,8 @@ def _repeated_starts(docs: DataFrame, length: int, parts: int, name_bytes: int,
     null intervals mean those of the difference cover.
     """
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, starts, names, held = [], [], [], 0
         for batch in batches:
-            keys, starts, names = [], [], []
             for key, data, intervals in zip(*(batch.column(c) for c in ("key", "data", "intervals")), strict=True):
                 text = data.as_py() or b""
                 size = len(text) - length + 1
@@ -199,13 +210,17 @@ def _repeated_starts(docs: DataFrame, length: int, parts: int, name_bytes: int,
                     keys.append(key.as_py())
                     starts.append(own)
                     names.append(_names_at(text, own, length))
-            if keys:
-                yield _parcels(keys, starts, names, parts, name_bytes)
+                    held += len(own)
+                if held > PARCEL_NAMES:
+                    yield _parcels(keys, starts, names, parts, name_bytes)
+                    keys, starts, names, held = [], [], [], 0
+        if keys:
+            yield _parcels(keys, starts, names, parts, name_bytes)
 
     @F.arrow_udf("array<long>")
     def union(lists: pa.Array) -> pa.Array:
         return pa.array([merged_intervals(np.sort(np.concatenate(
-            [np.cumsum(np.frombuffer(x, np.uint32).astype(np.int64)) for x in steps])), before, after).ravel()
+            [np.cumsum(_unpacked(x)) for x in steps])), before, after).ravel()
             for steps in lists.to_pylist()], pa.list_(pa.int64()))
 
     found = (docs.select("key", "data", "intervals")
@@ -229,7 +244,7 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # A wrong match of a sample only adds suffixes to look at, so short names do there.
     near = _repeated_starts(texts.withColumn("intervals", F.lit(None).cast("array<long>")),
                             length - PERIOD + 1, parts, 5, PERIOD - 1, 1)
-    return _repeated_starts(texts.join(bounded(near), "key"), length, parts, 8, 0, length)
+    return _repeated_starts(texts.join(bounded(near), "key"), length, parts, 7, 0, length)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
