@@ -12,8 +12,9 @@ positions reach a sampled pair after the same number of steps, fewer than
 suffixes within reach of a repeated sample are then sorted by their first
 ``LENGTH`` bytes, and equal neighbours are repeats.
 
-Strings are sorted by names, hashes built by joining the names of halves, and
-dealt over tasks by name. A string that many documents share is sent once per
+Equal texts are settled first, and one of them takes part for all. Strings are
+sorted by names, hashes built by joining the names of halves,
+and dealt over tasks by name. A string that many documents share is sent once per
 parcel of documents, so no task gathers all its copies.
 
 Defined results for odd input: null texts are empty; rows that repeat id and
@@ -234,17 +235,33 @@ def _key(docs: DataFrame) -> Column:
     return F.unhex(F.md5(F.concat_ws("|", F.coalesce(docs["doc_id"].cast("string"), F.lit("")), docs["text"])))
 
 
+def _equal_texts(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text occurs again: ``key, size``, and ``spare`` for all but one of each text.
+
+    They repeat from end to end, and one of them stands for all when other texts are compared.
+    """
+    thin = docs.select(_key(docs).alias("key"), F.md5("text").alias("text_hash"), F.octet_length("text").cast("long").alias("size"))
+    copies = (thin.where("size > 0").groupBy("text_hash").agg(F.count("*").alias("copies"), F.min("key").alias("first"))
+              .where("copies > 1"))
+    return (thin.join(copies, "text_hash")
+            .select("key", "size", (F.col("key") != F.col("first")).alias("spare")).distinct())
+
+
 def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document with repeats: ``key`` and ``intervals``, flat starts and ends of the byte runs to remove."""
     if length < 2 * PERIOD:
         raise ValueError(f"length must be at least {2 * PERIOD}")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // GROUP_BYTES))
-    texts = docs.select(_key(docs).alias("key"), F.col("text").cast("binary").alias("data"))
+    whole = materialize(_equal_texts(docs))
+    texts = (docs.select(_key(docs).alias("key"), F.col("text").cast("binary").alias("data"))
+             .join(bounded(whole.where("spare").select("key")), "key", "left_anti"))
     # A wrong match of a sample only adds suffixes to look at, so short names do there.
     near = _repeated_starts(texts.withColumn("intervals", F.lit(None).cast("array<long>")),
                             length - PERIOD + 1, parts, 5, PERIOD - 1, 1)
-    return _repeated_starts(texts.join(bounded(near), "key"), length, parts, 7, 0, length)
+    found = _repeated_starts(texts.join(bounded(near), "key"), length, 2 * parts, 7, 0, length)
+    everything = whole.where(F.col("size") >= length).select("key", F.array(F.lit(0).cast("long"), "size").alias("intervals"))
+    return found.join(bounded(whole.select("key")), "key", "left_anti").unionByName(everything)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
