@@ -86,7 +86,12 @@ class PieceModel:
         self.setup()
 
     def setup(self) -> None:
-        self.longest = max(map(len, self.ids), default=1)
+        # Lengths of the pieces that end in the same two characters, longest first.
+        endings: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 1:
+                endings.setdefault(piece[-2:], set()).add(len(piece))
+        self.lengths = {end: (*sorted(lengths, reverse=True), 1) for end, lengths in endings.items()}
         self.lowest = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.follows = lru_cache(1 << 20)(self._follows)
 
@@ -114,10 +119,13 @@ class PieceModel:
     def step(self, word: str, end: int, states: list[tuple]) -> tuple:
         """Forward state ``(start of the last piece, score)`` of ``word[:end]`` from those of shorter prefixes."""
         found = None
-        for start in range(max(0, end - self.longest), end):
+        for length in self.lengths.get(word[max(0, end - 2):end], (1,)):
+            start = end - length
+            if start < 0:
+                continue
             piece = word[start:end]
             known = piece in self.scores
-            if not known and start < end - 1:
+            if not known and length > 1:
                 continue
             if self.kind == BYTE_PAIR:
                 last = word[states[start][0]:start] if start else ""

@@ -23,6 +23,7 @@ text count as occurrences of their own.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,9 +44,9 @@ STRETCH_BYTES = 1 << 20
 KEY_BYTES = 16
 # Names that a task gathers before it deals them out.
 PARCEL_NAMES = 1_000_000
-_PARCEL = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("steps", pa.binary()),
-                     ("names", pa.binary()), ("known", pa.binary())])
-_FOUND = pa.schema([("key", pa.binary()), ("steps", pa.binary())])
+_PARCEL = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in (
+    "parcel", "keys", "owners", "counts", "steps", "names", "known"))])
+_HITS = pa.schema([(name, pa.binary()) for name in ("parcel", "keys", "owners", "starts")])
 
 
 def string_names(text: np.ndarray, length: int) -> np.ndarray:
@@ -143,7 +144,7 @@ def _parcels(keys: list[bytes], starts: list[np.ndarray], names: list[np.ndarray
     known[order] = same[1:] | same[:-1]
     later[order] = same[:-1]
     part = (name % np.uint64(parts)).astype(np.uint32)
-    rows = []
+    parcel, rows = hashlib.md5(b"".join(keys)).digest(), []
     for number in range(parts):
         chosen = np.flatnonzero(part == number)
         counts = np.bincount(owner[chosen], minlength=len(keys))
@@ -151,7 +152,7 @@ def _parcels(keys: list[bytes], starts: list[np.ndarray], names: list[np.ndarray
         sent = chosen[~later[chosen]]
         flags = known[chosen].astype(np.uint8) + later[chosen]
         quotient = (name[sent] // np.uint64(parts)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :name_bytes]
-        rows.append((number, b"".join(keys[i] for i in used), counts[used].astype(np.uint32).tobytes(),
+        rows.append((number, parcel, b"" if number else b"".join(keys), _packed(used), _packed(counts[used]),
                      _steps(start[chosen], counts[used]), quotient.tobytes(), flags.tobytes()))
     return pa.RecordBatch.from_pylist([dict(zip(_PARCEL.names, row, strict=True)) for row in rows], _PARCEL)
 
@@ -170,22 +171,32 @@ def _repeats(parcels: pa.Table, name_bytes: int) -> pa.Table:
     same[1:-1] = every[order[1:]] == every[order[:-1]]
     repeated = np.zeros(len(every), bool)
     repeated[order] = same[1:] | same[:-1]
-    found_keys, found_steps, at = [], [], 0
+    hits, at = [], 0
     for row, own in zip(rows, names, strict=True):
         flags = np.frombuffer(row["known"], np.uint8)
         hit = flags > 0
         hit[flags < 2] |= repeated[at:at + len(own)]
         at += len(own)
-        counts = np.frombuffer(row["counts"], np.uint32).astype(np.int64)
-        positions = _positions(row["steps"], counts)
-        ends = np.cumsum(counts)
-        hits = np.add.reduceat(hit, ends - counts, dtype=np.int64) if len(counts) else counts
-        chosen = positions[hit]
-        bounds = np.concatenate([[0], np.cumsum(hits)])
-        for i in np.flatnonzero(hits):
-            found_keys.append(row["keys"][KEY_BYTES * i:KEY_BYTES * (i + 1)])
-            found_steps.append(_packed(np.diff(chosen[bounds[i]:bounds[i + 1]], prepend=0)))
-    return pa.table([pa.array(found_keys, pa.binary()), pa.array(found_steps, pa.binary())], schema=_FOUND)
+        counts = _unpacked(row["counts"])
+        owners = np.repeat(_unpacked(row["owners"]), counts)
+        hits.append((row["parcel"], row["keys"], _packed(owners[hit]), _packed(_positions(row["steps"], counts)[hit])))
+    return pa.Table.from_pylist([dict(zip(_HITS.names, hit, strict=True)) for hit in hits], _HITS)
+
+
+def _document_intervals(hits: pa.Table, before: int, after: int) -> pa.Table:
+    """Intervals around the repeated starts of each document of one parcel."""
+    rows = hits.to_pylist()
+    keys = next((row["keys"] for row in rows if row["keys"]), b"")
+    owners = np.concatenate([_unpacked(row["owners"]) for row in rows])
+    starts = np.concatenate([_unpacked(row["starts"]) for row in rows])
+    order = np.lexsort((starts, owners))
+    owners, starts = owners[order], starts[order]
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    bounds = [*firsts.tolist(), len(owners)]
+    return pa.table({
+        "key": pa.array([keys[KEY_BYTES * i:KEY_BYTES * (i + 1)] for i in owners[firsts].tolist()], pa.binary()),
+        "intervals": pa.array([merged_intervals(starts[a:b], before, after).ravel() for a, b in zip(bounds, bounds[1:], strict=False)],
+                              pa.list_(pa.int64()))})
 
 
 def _repeated_starts(docs: DataFrame, length: int, parts: int, name_bytes: int, before: int, after: int) -> DataFrame:
@@ -218,17 +229,14 @@ def _repeated_starts(docs: DataFrame, length: int, parts: int, name_bytes: int,
         if keys:
             yield _parcels(keys, starts, names, parts, name_bytes)
 
-    @F.arrow_udf("array<long>")
-    def union(lists: pa.Array) -> pa.Array:
-        return pa.array([merged_intervals(np.sort(np.concatenate(
-            [np.cumsum(_unpacked(x)) for x in steps])), before, after).ravel()
-            for steps in lists.to_pylist()], pa.list_(pa.int64()))
-
+    fields = ", ".join(f"{field.name} binary" for field in _HITS)
     found = (docs.select("key", "data", "intervals")
-             .mapInArrow(named, "part int, keys binary, counts binary, steps binary, names binary, known binary")
-             .groupBy("part").applyInArrow(lambda table: _repeats(table, name_bytes), "key binary, steps binary"))
-    return materialize(found.groupBy("key").agg(F.collect_list("steps").alias("steps"))
-                       .select("key", union("steps").alias("intervals")))
+             .mapInArrow(named, "part int, parcel binary, keys binary, owners binary, counts binary, steps binary, "
+                                "names binary, known binary")
+             .groupBy("part").applyInArrow(lambda table: _repeats(table, name_bytes), fields)
+             .groupBy("parcel").applyInArrow(lambda table: _document_intervals(table, before, after),
+                                             "key binary, intervals array<long>"))
+    return materialize(found.dropDuplicates(["key"]))
 
 
 def _key(docs: DataFrame) -> Column:
