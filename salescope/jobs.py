@@ -131,6 +131,10 @@ def salesperson_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.salesperson_revenue_growth(curated(spark, data_dir))
 
 
+def salesperson_quota_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.salesperson_quota_attainment(curated(spark, data_dir))
+
+
 def vendor_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.vendor_spend_growth(curated(spark, data_dir))
 

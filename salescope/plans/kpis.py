@@ -155,6 +155,23 @@ def salesperson_revenue_growth(c: Curated) -> DataFrame:
     return out.select("year", "sales_person_id", "orders", "revenue", "prev_revenue", "growth_pct")
 
 
+def salesperson_quota_attainment(c: Curated) -> DataFrame:
+    """Yearly revenue of each sales person against their quota, with the gap and the share attained.
+
+    Persons with orders but no quota, or a quota but no orders, are listed too.
+    """
+    revenue = (c.orders.where(F.col("sales_person_id").isNotNull())
+               .groupBy(F.year("order_date").alias("year"), "sales_person_id").agg(F.sum("total_due").alias("revenue")))
+    quotas = c.t.sales_quota.groupBy("year", "sales_person_id").agg(F.max("quota").alias("quota"))
+    both = revenue.join(quotas, ["year", "sales_person_id"], "full").withColumn(
+        "revenue", F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM))
+    # Growth from the quota to the quota plus the revenue is the revenue in percent of the quota.
+    attained = growth_pct(F.col("revenue") + F.col("quota"), F.col("quota"))
+    return both.select("year", "sales_person_id", "revenue", "quota",
+                       (F.col("revenue") - F.col("quota")).cast(T.DecimalType(30, 4)).alias("gap"),
+                       attained.alias("attainment_pct"))
+
+
 def vendor_spend_growth(c: Curated) -> DataFrame:
     """Yearly purchase orders and spend per vendor, growth per vendor."""
     yearly = c.purchases.groupBy(F.year("order_date").alias("year"), "vendor_id").agg(

@@ -92,6 +92,18 @@ SALESPERSON_REVENUE_GROWTH_SQL = growth_query(
         FROM oc WHERE sales_person_id IS NOT NULL GROUP BY 1, 2""",
     ["year"], "revenue", "DECIMAL(29,4)", by=["sales_person_id"], extra=["orders"], style=None)
 
+SALESPERSON_QUOTA_ATTAINMENT_SQL = f"""WITH {CURRENT_ORDERS},
+r AS (SELECT CAST({YEAR} AS INTEGER) AS year, sales_person_id, SUM(total_due) AS revenue
+      FROM oc WHERE sales_person_id IS NOT NULL GROUP BY 1, 2),
+q AS (SELECT DISTINCT year, sales_person_id, quota FROM sales_quota),
+b AS (SELECT year, sales_person_id, CAST(COALESCE(revenue, 0) AS DECIMAL(29,4)) AS revenue, quota
+      FROM r FULL JOIN q USING (year, sales_person_id))
+SELECT year, sales_person_id, revenue, quota, CAST(revenue - quota AS DECIMAL(30,4)) AS gap,
+       CAST(CASE WHEN quota <> 0 THEN
+         sign(revenue) * ((CAST(abs(revenue) * 10000 AS HUGEINT) * 20000 + CAST(quota * 10000 AS HUGEINT))
+                          // (2 * CAST(quota * 10000 AS HUGEINT))) / 100.0 END AS DECIMAL(22,2)) AS attainment_pct
+FROM b"""
+
 VENDOR_SPEND_GROWTH_SQL = growth_query(
     [PURCHASES],
     f"""SELECT {YEAR} AS year, vendor_id, COUNT(*) AS purchases, SUM(total_due) AS spend

@@ -4,14 +4,15 @@ Curated tables are written first and every report is then computed from the
 published copies, so each report reads a cleaned, deduplicated table instead
 of recomputing the cleaning (the written tables also cut the lineage). Each
 output is written with overwrite, and only afterwards recorded in a small
-manifest; a rerun skips what the manifest lists and rewrites anything that
-was in flight when the job stopped.
+manifest under the id of the run. A run that was stopped is taken up again and
+skips what it has recorded; once a run has ended, the next one rebuilds all.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,7 @@ from salescope.plans import curated as cur
 from salescope.plans.curated import Curated
 from salescope.session import work_dir
 from salescope.sources.tables import load_tables
+from salescope.streaming.upsert import source_tag
 
 CURATED: dict[str, Callable[[Curated], DataFrame]] = {
     "order_current": lambda c: c.orders,
@@ -32,6 +34,7 @@ CURATED: dict[str, Callable[[Curated], DataFrame]] = {
     "purchase_line_clean": lambda c: c.purchase_lines,
     "product_hierarchy": lambda c: c.products,
     "cost_history_clean": lambda c: c.cost_periods,
+    "order_history_versions": lambda c: cur.order_history_versions(c.t.order_header),
 }
 
 REPORTS: dict[str, Callable[[Curated], DataFrame]] = {
@@ -49,38 +52,64 @@ REPORTS: dict[str, Callable[[Curated], DataFrame]] = {
     "revenue_by_channel_growth": kpis.revenue_by_channel_growth,
     "salesperson_revenue_growth": kpis.salesperson_revenue_growth,
     "vendor_spend_growth": kpis.vendor_spend_growth,
+    "order_status_funnel": kpis.order_status_funnel,
+    "ship_method_freight": kpis.ship_method_freight,
+    "special_offer_uplift": kpis.special_offer_uplift,
+    "salesperson_quota_attainment": kpis.salesperson_quota_attainment,
     "subcategory_revenue_growth": subcategory.subcategory_revenue_growth,
+    "focus_revenue_growth": subcategory.focus_revenue_growth,
+    "other_revenue_growth": subcategory.other_revenue_growth,
+    "subcategory_revenue_per_order": subcategory.subcategory_revenue_per_order,
     "category_line_revenue": subcategory.category_line_revenue,
     "discount_cost": subcategory.discount_cost,
     "rfm_segments": rfm.rfm_segments,
     "rfm_segment_growth": rfm.rfm_segment_growth,
+    "rfm_segment_customer_growth": rfm.rfm_segment_customer_growth,
     "customer_revenue_deciles": rfm.customer_revenue_deciles,
     "distinct_customers_yearly": customers.distinct_customers_yearly,
     "new_vs_returning_customers": customers.new_vs_returning_customers,
+    "average_order_value_growth": customers.average_order_value_growth,
+    "weekday_revenue_profile": customers.weekday_revenue_profile,
     "territory_revenue_share": customers.territory_revenue_share,
     "product_revenue_top10": products.product_revenue_top10,
     "gross_margin_by_subcategory": products.gross_margin_by_subcategory,
     "purchase_price_variance": purchasing.purchase_price_variance,
+    "purchase_rejection_rate": purchasing.purchase_rejection_rate,
     "order_subtotal_reconciliation": audit.order_subtotal_reconciliation,
     "order_lead_time": audit.order_lead_time,
     "order_value_quantiles_approx": approx.order_value_quantiles_approx,
 }
 
 
-def _done(spark: SparkSession, out_dir: str) -> set[str]:
+def _recorded(spark: SparkSession, folder: str, schema: str) -> list:
     try:
-        rows = spark.read.parquet(os.path.join(out_dir, "_manifest", "*")).select("name").collect()
+        return spark.read.schema(schema).parquet(os.path.join(folder, "*")).collect()
     except AnalysisException:
-        # First run: nothing published yet.
-        return set()
-    return {r["name"] for r in rows}
+        # Nothing has been recorded there yet.
+        return []
 
 
-def _publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> None:
+def _record_run(spark: SparkSession, out_dir: str, run: str, state: str) -> None:
+    (spark.createDataFrame([(run, state, time.time())], "run string, state string, at double")
+     .coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "_runs", f"{run}-{state}")))
+
+
+def _open_run(spark: SparkSession, out_dir: str) -> str:
+    """Id of the newest run that was started and not finished, or of a new one."""
+    runs = _recorded(spark, os.path.join(out_dir, "_runs"), "run string, state string, at double")
+    newest = max((r for r in runs if r["state"] == "started"), key=lambda r: r["at"], default=None)
+    if newest and newest["run"] not in {r["run"] for r in runs if r["state"] == "finished"}:
+        return newest["run"]
+    run = uuid.uuid4().hex
+    _record_run(spark, out_dir, run, "started")
+    return run
+
+
+def _publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str, run: str) -> None:
     path = os.path.join(out_dir, name)
     df.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path).count()
-    (spark.createDataFrame([(name, path, rows)], "name string, path string, rows long")
+    (spark.createDataFrame([(name, path, rows, run)], "name string, path string, rows long, run string")
      .coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "_manifest", name)))
 
 
@@ -89,11 +118,13 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str,
     """Publish curated tables and reports under ``out_dir``; returns the manifest (name, path, rows)."""
     reports = REPORTS if reports is None else reports
     tables = load_tables(spark, data_dir)
-    done = _done(spark, out_dir)
+    run = _open_run(spark, out_dir)
+    done = {r["name"] for r in _recorded(spark, os.path.join(out_dir, "_manifest"), "name string, run string")
+            if r["run"] == run}
     raw = Curated(tables)
     for name, build in CURATED.items():
         if name not in done:
-            _publish(spark, build(raw), out_dir, name)
+            _publish(spark, build(raw), out_dir, name, run)
     published = {name: spark.read.parquet(os.path.join(out_dir, name)) for name in CURATED}
     judged = published["order_line_judged"]
     c = Curated(tables, orders=published["order_current"], lines_judged=judged,
@@ -103,11 +134,11 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str,
                 cost_periods=published["cost_history_clean"])
     for name, build in reports.items():
         if name not in done:
-            _publish(spark, build(c), out_dir, name)
-    return spark.read.parquet(os.path.join(out_dir, "_manifest", "*"))
+            _publish(spark, build(c), out_dir, name, run)
+    _record_run(spark, out_dir, run, "finished")
+    return spark.read.parquet(os.path.join(out_dir, "_manifest", "*")).select("name", "path", "rows")
 
 
 def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh into the shared work folder (one folder per input); returns the manifest."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return refresh(spark, data_dir, work_dir(spark, "kpi", tag))
+    return refresh(spark, data_dir, work_dir(spark, "kpi", source_tag(data_dir)))

@@ -140,6 +140,13 @@ PURCHASE_DETAIL = _schema(
     ("modified_at", T.TimestampNTZType()),
 )
 
+SALES_QUOTA = _schema(
+    ("sales_person_id", T.LongType()),
+    ("year", T.IntegerType()),
+    ("quota", MONEY),
+    ("modified_at", T.TimestampNTZType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "territory": TERRITORY,
     "product_category": PRODUCT_CATEGORY,
@@ -152,4 +159,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_reason": ORDER_REASON,
     "purchase_header": PURCHASE_HEADER,
     "purchase_detail": PURCHASE_DETAIL,
+    "sales_quota": SALES_QUOTA,
 }

@@ -71,7 +71,7 @@ def test_quantiles_within_rank_error(spark, sf001):
 def test_churn_model_beats_chance_on_held_out_customers(spark, sf001):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     c = jobs.curated(spark, sf001)
-    cutoff = models._months_before(models.AS_OF, 6)
+    cutoff = models._months_before(models.latest_order_date(c.orders), 6)
     data = models.churn_training_set(c.orders, cutoff)
     train, test = data.randomSplit([0.7, 0.3], seed=3)
     from pyspark.ml import Pipeline
@@ -101,8 +101,9 @@ def test_forecast_and_clusters_shapes(spark, sf001):
     assert per and set(per.values()) == {12}
     km = models.customer_kmeans_segments(c, k=4)
     assert {r["cluster"] for r in km.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
-    # Every customer with an order on or before the as-of date gets a cluster.
-    known = c.orders.where(F.to_date("order_date") <= F.lit(models.AS_OF)).select("customer_id").distinct()
+    assert fc.select("month").distinct().count() == 12  # the same months for every territory
+    # Every customer gets a cluster.
+    known = c.orders.select("customer_id").distinct()
     assert km.count() == known.count()
     clv = models.customer_lifetime_value(c)
     assert clv.where(F.col("expected_revenue_next_year") < 0).count() == 0

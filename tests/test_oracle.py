@@ -30,6 +30,7 @@ CASES = {
     "monthly_revenue_growth": kpis_sql.MONTHLY_REVENUE_GROWTH_SQL,
     "revenue_by_channel_growth": kpis_sql.REVENUE_BY_CHANNEL_GROWTH_SQL,
     "salesperson_revenue_growth": kpis_sql.SALESPERSON_REVENUE_GROWTH_SQL,
+    "salesperson_quota_attainment": kpis_sql.SALESPERSON_QUOTA_ATTAINMENT_SQL,
     "order_status_funnel": kpis_sql.ORDER_STATUS_FUNNEL_SQL,
     "ship_method_freight": kpis_sql.SHIP_METHOD_FREIGHT_SQL,
     "special_offer_uplift": kpis_sql.SPECIAL_OFFER_UPLIFT_SQL,
