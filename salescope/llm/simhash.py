@@ -4,8 +4,8 @@ Each text gets a 64-bit fingerprint: bit i is set when more than half of the
 hashes of its word shingles have it set. Fingerprints that differ in at most
 ``MAX_BITS`` bits are linked, and linked documents form one group.
 
-Links are found in two steps. A fingerprint is embedded as 16 counts, the
-number of set bits in each 4-bit segment. The Manhattan distance between two
+Links are found in two steps. A fingerprint is embedded as 22 counts, the
+number of set bits in each 3-bit segment. The Manhattan distance between two
 such points never exceeds the number of differing bits, so fingerprints two
 bits apart always meet in a grid cell at distance one from both; those that
 meet nobody are out. The rest are verified exactly: two fingerprints differ in
@@ -35,9 +35,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 BITS = 64
-SEGMENT_BITS = 4
-# Two embeddings with different segments: few unrelated fingerprints meet in both grids.
-GRID_TURNS = (0, 1)
+SEGMENT_BITS = 3
 
 
 def text_fingerprint(text: bytes | None, shingle: int = SHINGLE_WORDS) -> int:
@@ -68,27 +66,19 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
                        fingerprint(F.col("text").cast("binary")).alias("fp"))
 
 
-def segment_counts(fp: Column, turn: int = 0) -> Column:
-    """Set-bit counts of 16 segments of 4 bits, packed into one number (4 bits each).
-
-    ``turn`` picks which bits make up a segment: neighbours for 0, bits
-    ``4 * turn + 1`` apart otherwise.
-    """
-    def rotated(by: int) -> Column:
-        return F.shiftleft(fp, by).bitwiseOR(F.shiftrightunsigned(fp, BITS - by)) if by else fp
-
-    lowest = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(rotated(SEGMENT_BITS * turn * i), i).bitwiseAND(lowest)
-                for i in range(1, SEGMENT_BITS)), fp.bitwiseAND(lowest))
+def segment_counts(fp: Column) -> Column:
+    """Set-bit counts of the 3-bit segments (the last one has one bit), packed into one number."""
+    lowest = F.lit(sum(1 << i for i in range(0, BITS, SEGMENT_BITS)) - (1 << BITS))
+    return sum((F.shiftrightunsigned(fp, i).bitwiseAND(lowest) for i in range(1, SEGMENT_BITS)), fp.bitwiseAND(lowest))
 
 
 def cells_within_one(cell: Column) -> Column:
     """The cell itself and every cell at Manhattan distance one."""
     around = [cell]
     for shift in range(0, BITS, SEGMENT_BITS):
-        count = F.shiftrightunsigned(cell, shift).bitwiseAND(F.lit(0xF))
+        count = F.shiftrightunsigned(cell, shift).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
         step = F.shiftleft(F.lit(1).cast("long"), shift)
-        around.append(F.when(count < SEGMENT_BITS, cell + step))
+        around.append(F.when(count < min(SEGMENT_BITS, BITS - shift), cell + step))
         around.append(F.when(count > 0, cell - step))
     return F.array_compact(F.array(*around))
 
@@ -99,11 +89,9 @@ def fingerprint_links(points: DataFrame) -> DataFrame:
     Every pair in reach is connected through links of its own group of at most
     65 patterns; pairs themselves are not listed.
     """
-    candidates = points
-    for turn in GRID_TURNS:
-        reach = candidates.select("fp", F.explode(cells_within_one(segment_counts(F.col("fp"), turn))).alias("cell"))
-        shared = reach.groupBy("cell").count().where("count > 1").select("cell")
-        candidates = materialize(reach.join(shared, "cell", "left_semi").select("fp").distinct())
+    reach = points.select("fp", F.explode(cells_within_one(segment_counts(F.col("fp")))).alias("cell"))
+    shared = reach.groupBy("cell").count().where("count > 1").select("cell")
+    candidates = reach.join(shared, "cell", "left_semi").select("fp").distinct()
     patterns = F.concat(F.array("fp"), F.transform(
         F.sequence(F.lit(0), F.lit(BITS - 1)),
         lambda bit: F.col("fp").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))))
