@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding with work shared between words.
 
 A text's words, each marked with the space before it, are encoded apart: no
-piece reaches over the start of a word. Per batch, the distinct words are
-sorted, which lines them up as a depth-first walk through their trie. The walk
+piece reaches over the start of a word. Where the vocabulary allows it, words
+are also cut before symbols, digits and line ends, so that far fewer distinct
+ones are left. Per batch, the distinct words are sorted, which lines them up as a depth-first walk through their trie. The walk
 keeps a forward state for each character of the current path; a word that
 shares a prefix with the one before it starts from the states of that prefix.
 
@@ -20,6 +21,7 @@ columns pass through.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +34,25 @@ UNIGRAM, BYTE_PAIR = 1, 2
 # Encoded words that a task remembers between batches.
 MAX_KNOWN_WORDS = 500_000
 UNKNOWN_PENALTY = 10.0
+NO_MERGE = float("-inf")
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts marked text where no piece can lie: before symbols that follow letters, and around digits and white space.
+
+    Marks that pieces join to a letter before them count as letters; digits and
+    white space that pieces join to anything count as symbols. Where a piece
+    would still be cut, whole words are kept.
+    """
+    pieces = list(pieces)
+    pairs = [pair for piece in pieces for pair in zip(piece, piece[1:], strict=False)]
+    marks = {b for a, b in pairs if a.isalpha() and not b.isalnum()}
+    symbols = {c for pair in pairs for c in pair if not c.isalpha() and (c.isalnum() or c.isspace())} | {"_"}
+    mark, symbol = ("".join(map(re.escape, sorted(chars))) for chars in (marks, symbols))
+    letters = rf"(?:[^\W\d{symbol}]|[{mark}])*" if marks else rf"[^\W\d{symbol}]*"
+    fine = re.compile(rf"(?![{symbol}])[\d\s]|{SPACE}*(?:[^\w\s{SPACE}{mark}]+|[{symbol}])*{letters}")
+    return fine if all(fine.match(piece).end() == len(piece) for piece in pieces) else WORD
 
 
 def _fields(data: bytes):
@@ -83,6 +104,7 @@ class PieceModel:
             raise ValueError("the model rewrites its input; only models that keep it are supported")
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
             raise ValueError("pieces of the model reach over the start of a word")
+        self.words = word_pattern(self.ids)
         self.setup()
 
     def setup(self) -> None:
@@ -91,58 +113,79 @@ class PieceModel:
         for piece in self.ids:
             if len(piece) > 1:
                 endings.setdefault(piece[-2:], set()).add(len(piece))
-        self.lengths = {end: (*sorted(lengths, reverse=True), 1) for end, lengths in endings.items()}
+        self.lengths = {end: sorted(lengths, reverse=True) for end, lengths in endings.items()}
         self.lowest = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.piece_ids = lru_cache(1 << 17)(self._piece_ids)
+        self.merges = lru_cache(1 << 17)(self._merges)
         self.follows = lru_cache(1 << 20)(self._follows)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "follows"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("piece_ids", "merges", "follows")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self.setup()
 
-    def merged(self, text: str) -> list[str]:
-        """Byte-pair merging by its definition: join the best-scored neighbours, leftmost first."""
-        parts = list(text)
+    def _merges(self, piece: str) -> tuple[tuple[float, str, str], ...] | None:
+        """How byte-pair merging builds a piece: the score of each next merge with the first and last part before it.
+
+        The best-scored neighbours merge first, of equals the leftmost; None if that doesn't end in the piece.
+        """
+        parts, states = list(piece), []
         while True:
             best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))
                         if a + b in self.scores), default=None)
+            states.append((best[0] if best else NO_MERGE, parts[0], parts[-1]))
             if best is None:
-                return parts
+                return tuple(states) if len(parts) == 1 else None
             i = -best[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def _follows(self, last: str, piece: str) -> bool:
-        return self.merged(last + piece) == ([last, piece] if last else [piece])
-
-    def step(self, word: str, end: int, states: list[tuple]) -> tuple:
-        """Forward state ``(start of the last piece, score)`` of ``word[:end]`` from those of shorter prefixes."""
-        found = None
-        for length in self.lengths.get(word[max(0, end - 2):end], (1,)):
-            start = end - length
-            if start < 0:
-                continue
-            piece = word[start:end]
-            known = piece in self.scores
-            if not known and length > 1:
-                continue
-            if self.kind == BYTE_PAIR:
-                last = word[states[start][0]:start] if start else ""
-                if self.follows(last, piece):
-                    return start, 0.0
+        """Whether merging leaves ``piece`` whole and apart from the piece ``last`` before it."""
+        right = self.merges(piece)
+        if right is None or not last:
+            return right is not None
+        left = self.merges(last)
+        i = j = 0
+        while True:
+            (before, _, end), (after, start, _) = left[i], right[j]
+            across = self.scores.get(end + start, NO_MERGE)
+            if across > before and across >= after:
+                return False
+            if before == after == NO_MERGE:
+                return True
+            if before >= after:
+                i += 1
             else:
-                score = states[start][1] + (self.scores[piece] if known else self.lowest)
-                if found is None or score > found[1]:
+                j += 1
+
+    def last_piece(self, word: str, end: int, states: list[tuple[int, float]]) -> tuple[int, float]:
+        """Start of the last piece of ``word[:end]`` and the score so far, from those of shorter prefixes."""
+        tail = word[end - 2:end] if end > 1 else ""
+        if self.kind == BYTE_PAIR:
+            for length in self.lengths.get(tail, ()):
+                start = end - length
+                if start >= 0 and word[start:end] in self.scores and self.follows(
+                        word[states[start][0]:start], word[start:end]):
+                    return start, 0.0
+            return end - 1, 0.0
+        score = states[end - 1][1] + self.scores.get(word[end - 1], self.lowest)
+        found = end - 1, score
+        for length in self.lengths.get(tail, ()):
+            start = end - length
+            if start >= 0 and word[start:end] in self.scores:
+                score = states[start][1] + self.scores[word[start:end]]
+                if score > found[1]:
                     found = start, score
         return found
 
-    def piece_ids(self, piece: str) -> list[int]:
+    def _piece_ids(self, piece: str) -> bytes:
         if piece in self.ids:
-            return [self.ids[piece]]
-        if self.byte_of:
-            return [self.byte_ids[b] for b in piece.encode()]
-        return [self.unknown]
+            ids = [self.ids[piece]]
+        else:
+            ids = [self.byte_ids[b] for b in piece.encode()] if self.byte_of else [self.unknown]
+        return np.array(ids, "<i4").tobytes()
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Piece ids (32-bit little-endian) of each of the ``words``."""
@@ -155,14 +198,14 @@ class PieceModel:
                 shared += 1
             del states[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                states.append(self.step(word, end, states))
+                states.append(self.last_piece(word, end, states))
             pieces, end = [], len(word)
             while end:
                 start = states[end][0]
-                pieces.append(word[start:end])
+                pieces.append(self.piece_ids(word[start:end]))
                 end = start
-            ids = [i for piece in reversed(pieces) for i in self.piece_ids(piece)]
-            encoded[word] = np.array(ids, "<i4").tobytes()
+            pieces.reverse()
+            encoded[word] = b"".join(pieces)
             before = word
         return encoded
 
@@ -183,19 +226,17 @@ def load_model(path: str) -> PieceModel:
         return PieceModel(file.read())
 
 
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-
-
 def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text", to: str = "tokens") -> DataFrame:
     """``docs`` with the piece ids of each whole text in column ``to``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     known: dict[str, bytes] = {}
+    cut = model.words.findall
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         rows = []
         for part in range(0, len(texts), 1000):
-            split = [None if t is None else WORD.findall(SPACE + t.replace(" ", SPACE)) if t else []
+            split = [None if t is None else cut(SPACE + t.replace(" ", SPACE)) if t else []
                      for t in texts[part:part + 1000].to_pylist()]
             new = {w for words in split if words for w in words}.difference(known)
             if len(known) + len(new) > MAX_KNOWN_WORDS:
