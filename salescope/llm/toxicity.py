@@ -17,7 +17,6 @@ without any known term; rows with a null id are scored but never learned from.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.sampling import bounded_sample
+from salescope.session import materialize
 
 FOLDS = 5
 HELD_OUT_FOLD = 0
@@ -61,7 +61,7 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scale, -30, 30)))
 
 
-def severity_grades(found: list[set[bytes]], toxic: np.ndarray, telling: set[bytes]) -> np.ndarray:
+def severity_grades(found: list[set[int]], toxic: np.ndarray, telling: set[int]) -> np.ndarray:
     """0 for clean texts; 1 to 3 for toxic ones, in thirds by their number of telling terms."""
     counts = np.array([len(t & telling) for t in found])
     cuts = np.quantile(counts[toxic], [1 / 3, 2 / 3]) if toxic.any() else np.zeros(2)
@@ -99,6 +99,22 @@ def fit_ordinal(rows: list[np.ndarray], n_terms: int, grades: np.ndarray, steps:
     return params[:n_terms], params[n_terms] + np.concatenate([[0], np.cumsum(gaps)])
 
 
+def telling_terms(rows: DataFrame) -> list[tuple[bytes, float]]:
+    """Terms whose frequency differs most between toxic and clean texts, with that lead in standard errors.
+
+    ``rows`` has ``bad`` (0 or 1) and the distinct ``terms`` of each text; terms are counted where the texts lie.
+    """
+    texts, bad_texts = rows.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0))).first()
+    n_bad, n_good = max(bad_texts, 1), max(texts - bad_texts, 1)
+    counts = (rows.select("bad", F.explode("terms").alias("term")).groupBy("term")
+              .agg(F.sum("bad").alias("bad"), F.count("*").alias("texts")).where(F.col("texts") >= MIN_TERM_TEXTS))
+    pooled = (F.col("texts") + 1) / F.lit(n_bad + n_good)
+    lead = (F.col("bad") / n_bad - (F.col("texts") - F.col("bad")) / n_good) / F.sqrt(pooled * (1 / n_bad + 1 / n_good))
+    chosen = (counts.select("term", lead.alias("lead")).where(F.abs("lead") >= LEAST_LEAD)
+              .orderBy(F.abs("lead").desc(), "term").limit(MAX_TERMS))
+    return [(bytes(row.term), row.lead) for row in chosen.collect()]
+
+
 def fit_severity_model(learn: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> SeverityModel:
     """Learn from the texts of ``learn`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) judges."""
     judged = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -108,26 +124,21 @@ def fit_severity_model(learn: DataFrame, labels: DataFrame, max_rows: int = SAMP
     def distinct_terms(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(terms(t.as_py())) for t in texts], pa.list_(pa.binary()))
 
-    rows = learn.join(F.broadcast(judged), "doc_id").select(
-        "toxic", distinct_terms(F.col("text").cast("binary")).alias("terms")).toArrow()
-    toxic = np.asarray(rows.column("toxic")) == 1
-    found = [set(x) for x in rows.column("terms").to_pylist()]
-    bad, good = Counter(), Counter()
-    for t, is_bad in zip(found, toxic, strict=True):
-        (bad if is_bad else good).update(t)
-    n_bad, n_good = max(toxic.sum(), 1), max((~toxic).sum(), 1)
-
-    def lead(term: bytes) -> float:
-        p, q, both = bad[term] / n_bad, good[term] / n_good, (bad[term] + good[term] + 1) / (n_bad + n_good)
-        return (p - q) / np.sqrt(both * (1 / n_bad + 1 / n_good))
-
-    leads = {t: lead(t) for t in (bad + good) if bad[t] + good[t] >= MIN_TERM_TEXTS}
-    chosen = sorted((t for t in leads if abs(leads[t]) >= LEAST_LEAD), key=lambda t: (-abs(leads[t]), t))[:MAX_TERMS]
-    number = {t: i for i, t in enumerate(chosen)}
-    grades = severity_grades(found, toxic, {t for t in chosen if leads[t] > TELLING})
-    weights, thresholds = fit_ordinal([np.array([number[x] for x in t if x in number], np.intp) for t in found],
-                                      len(chosen), grades)
-    return SeverityModel({t: float(w) for t, w in zip(chosen, weights, strict=True) if w}, thresholds)
+    rows = materialize(learn.join(F.broadcast(judged), "doc_id").select(
+        (F.col("toxic") == 1).cast("int").alias("bad"), distinct_terms(F.col("text").cast("binary")).alias("terms")))
+    telling = telling_terms(rows)
+    number = {term: i for i, (term, _) in enumerate(telling)}
+
+    @F.arrow_udf("array<int>")
+    def known_terms(texts: pa.Array) -> pa.Array:
+        return pa.array([[number[t] for t in found if t in number] for found in texts.to_pylist()], pa.list_(pa.int32()))
+
+    known = rows.select("bad", known_terms("terms").alias("known")).toArrow()
+    found = known.column("known").to_pylist()
+    grades = severity_grades([set(x) for x in found], np.asarray(known.column("bad")) == 1,
+                             {i for i, (_, lead) in enumerate(telling) if lead > TELLING})
+    weights, thresholds = fit_ordinal([np.array(x, np.intp) for x in found], len(telling), grades)
+    return SeverityModel({t: float(w) for (t, _), w in zip(telling, weights, strict=True) if w}, thresholds)
 
 
 def severity_scores(docs: DataFrame, model: SeverityModel) -> DataFrame:
