@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import curated as cur
-from salescope.plans import approx, audit, customers, kpis, models, products, purchasing, refresh, rfm, subcategory
+from salescope.plans import approx, audit, customers, drivers, kpis, models, products, purchasing, refresh, rfm, subcategory
 from salescope.streaming import daily, upsert
 from salescope.plans.curated import Curated
 from salescope.sources.tables import load_tables
@@ -335,6 +335,14 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.customer_lifetime_value(curated(spark, data_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.revenue_change_drivers(curated(spark, data_dir))
+
+
+def revenue_expense_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.revenue_expense_by_category(curated(spark, data_dir))
+
+
 # Streams and the publishing run (these start work when called)
 
 def order_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

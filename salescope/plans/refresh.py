@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.plans import approx, audit, customers, kpis, products, purchasing, rfm, subcategory
+from salescope.plans import approx, audit, customers, drivers, kpis, products, purchasing, rfm, subcategory
 from salescope.plans import curated as cur
 from salescope.plans.curated import Curated
 from salescope.session import work_dir
@@ -62,6 +62,8 @@ REPORTS: dict[str, Callable[[Curated], DataFrame]] = {
     "subcategory_revenue_per_order": subcategory.subcategory_revenue_per_order,
     "category_line_revenue": subcategory.category_line_revenue,
     "discount_cost": subcategory.discount_cost,
+    "revenue_change_drivers": drivers.revenue_change_drivers,
+    "revenue_expense_by_category": drivers.revenue_expense_by_category,
     "rfm_segments": rfm.rfm_segments,
     "rfm_segment_growth": rfm.rfm_segment_growth,
     "rfm_segment_customer_growth": rfm.rfm_segment_customer_growth,

@@ -3,7 +3,7 @@
 import pytest
 
 from salescope import jobs
-from salescope.plans import curated_sql, kpis_sql, reports_sql, rfm_sql, subcategory_sql
+from salescope.plans import curated_sql, drivers_sql, kpis_sql, reports_sql, rfm_sql, subcategory_sql
 from tests.compare import assert_same_rows, duck_connection
 
 CASES = {
@@ -41,6 +41,8 @@ CASES = {
     "subcategory_revenue_per_order": subcategory_sql.SUBCATEGORY_REVENUE_PER_ORDER_SQL,
     "category_line_revenue": subcategory_sql.CATEGORY_LINE_REVENUE_SQL,
     "discount_cost": subcategory_sql.DISCOUNT_COST_SQL,
+    "revenue_change_drivers": drivers_sql.REVENUE_CHANGE_DRIVERS_SQL,
+    "revenue_expense_by_category": drivers_sql.REVENUE_EXPENSE_BY_CATEGORY_SQL,
     "rfm_segments": rfm_sql.RFM_SEGMENTS_SQL,
     "rfm_segments_rfm_order": rfm_sql.RFM_SEGMENTS_RFM_ORDER_SQL,
     "rfm_segment_growth": rfm_sql.RFM_SEGMENT_GROWTH_SQL,
