@@ -133,7 +133,7 @@ def merge_wrappers(a: list[list], b: list[list]) -> list[list]:
 
 
 def _merged(batches: Iterator[pa.RecordBatch], wrapper_of) -> Iterator[pa.RecordBatch]:
-    """Merge wrappers by host; hands on what it holds whenever that is ``MAX_HOSTS_HELD`` hosts."""
+    """Merge wrappers by host; hands on what it holds when a new host would exceed ``MAX_HOSTS_HELD``."""
     held: dict[str, list[list]] = {}
 
     def out() -> pa.RecordBatch:
@@ -143,10 +143,10 @@ def _merged(batches: Iterator[pa.RecordBatch], wrapper_of) -> Iterator[pa.Record
     for batch in batches:
         for host, value in zip(batch.column(0), batch.column(1), strict=True):
             host, wrapper = host.as_py(), wrapper_of(value.as_py())
-            held[host] = merge_wrappers(held[host], wrapper) if host in held else wrapper
-            if len(held) >= MAX_HOSTS_HELD:
+            if host not in held and len(held) >= MAX_HOSTS_HELD:
                 yield out()
                 held.clear()
+            held[host] = merge_wrappers(held[host], wrapper) if host in held else wrapper
     yield out()
 
 
@@ -159,9 +159,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         return _merged(batches, json.loads)
 
     partial = pages.select("host", "html").mapInArrow(of_pages, WRAPPER_SCHEMA)
-    merged = partial.repartition("host").mapInArrow(of_wrappers, WRAPPER_SCHEMA)
-    # A task that saw very many hosts may have handed one on twice: the longer wrapper covers more pages.
-    return merged.groupBy("host").agg(F.max_by("wrapper", F.length("wrapper")).alias("wrapper"))
+    # In the order of hosts, all wrappers of one are merged before the next host comes.
+    return partial.repartition("host").sortWithinPartitions("host").mapInArrow(of_wrappers, WRAPPER_SCHEMA)
 
 
 def content_slots(wrapper: list[list]) -> set[str]:

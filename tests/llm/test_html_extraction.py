@@ -1,3 +1,6 @@
+import pyarrow as pa
+
+from salescope.llm import html_extraction
 from salescope.llm.html_extraction import extract_main_text, merge_wrappers, page_blocks, page_wrapper
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -34,3 +37,13 @@ def test_merging_marks_optional_repeated_and_slots():
     b = page_wrapper(page_blocks("<h1>B</h1><pre>same</pre>"))
     merged = {n[0]: n[1:3] + [n[3] is None] for n in merge_wrappers(a, b)}
     assert merged == {"h1": [False, False, True], "p": [True, True, True], "pre": [False, False, False]}
+
+
+def test_one_wrapper_per_host_beyond_the_number_held(monkeypatch):
+    monkeypatch.setattr(html_extraction, "MAX_HOSTS_HELD", 2)
+    hosts = [f"h{i}" for i in range(7) for _ in range(3)]
+    pages = [f"<p>{i}</p>" for i in range(len(hosts))]
+    batches = [pa.RecordBatch.from_arrays([pa.array(hosts[i:i + 4]), pa.array(pages[i:i + 4])], ["host", "html"])
+               for i in range(0, len(hosts), 4)]
+    merged = html_extraction._merged(batches, lambda page: page_wrapper(page_blocks(page)))
+    assert [host for batch in merged for host in batch.column(0).to_pylist()] == sorted(set(hosts))
