@@ -9,7 +9,7 @@ blocks with differing text become slots, the rest is fixed template text.
 Wrappers are merged within each task first and per host afterwards, so a host
 with very many pages sends one wrapper per task. A page's text is what stands
 in the wrapper's content slots: inside the article (or main) element where the
-host marks one, else all slots outside of menus, notices, forms and the like.
+page has one, else all slots outside of menus, notices, forms and the like.
 
 Defined results for odd input: null, empty and textless pages give an empty
 text; pages without a readable host share one wrapper; unclosed and misnested
@@ -153,7 +153,7 @@ def _merged(batches: Iterator[pa.RecordBatch], wrapper_of) -> Iterator[pa.Record
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper per host of ``pages`` (``host, html``): ``host, wrapper`` (as JSON)."""
     def of_pages(batches):
-        return _merged(batches, lambda page: page_wrapper(page_blocks(page)))
+        return _merged(batches, lambda page: page_wrapper(main_blocks(page_blocks(page))))
 
     def of_wrappers(batches):
         return _merged(batches, json.loads)
@@ -163,14 +163,17 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return partial.repartition("host").sortWithinPartitions("host").mapInArrow(of_wrappers, WRAPPER_SCHEMA)
 
 
+def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Blocks that may hold a page's main text: inside article or main where this page has some, else all but boilerplate."""
+    clean = [block for block in blocks if "!" not in block[0]]
+    return [block for block in clean if CONTENT & set(block[0].split("/"))] or clean
+
+
 def content_slots(wrapper: list[list]) -> set[str]:
     """Paths of the blocks that hold a host's main text."""
-    clean = [node for node in wrapper if "!" not in node[0]]
-    marked = {node[0] for node in clean if CONTENT & set(node[0].split("/"))}
-    if marked:
-        return marked
-    varying = {node[0] for node in clean if node[3] is None}
-    return varying or {node[0] for node in clean}
+    marked = {node[0] for node in wrapper if CONTENT & set(node[0].split("/"))}
+    plain = [node for node in wrapper if node[0] not in marked]
+    return marked | ({node[0] for node in plain if node[3] is None} or {node[0] for node in plain})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -189,7 +192,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 if len(slots) >= MAX_HOSTS_HELD:
                     slots.clear()
                 slots[rule] = content_slots(json.loads(rule)) if rule else set()
-            texts.append("\n".join(text for path, text in page_blocks(source) if path in slots[rule]))
+            texts.append("\n".join(text for path, text in main_blocks(page_blocks(source)) if path in slots[rule]))
         return pa.array(texts, pa.string())
 
     joined = pages.join(bounded(wrappers), host == F.col("_host"), "left")

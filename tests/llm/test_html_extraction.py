@@ -25,6 +25,12 @@ def test_slots_decide_where_no_article_is_marked(spark):
     assert texts(spark, rows)[0] == "Body 0 <b>"
 
 
+def test_pages_without_article_beside_pages_with_one(spark):
+    pages = ["<article><p>Marked</p></article>", "<div><p>Plain one</p></div>", "<div><p>Plain two</p></div>"]
+    for url in ("http://e.example/x", "/relative", None):
+        assert texts(spark, [(i, url, page, "h") for i, page in enumerate(pages)]) == {0: "Marked", 1: "Plain one", 2: "Plain two"}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (2, "no url", "", ""), (3, "http://c.example", "<<>< <p", None), (4, "http://d.example", "plain text", "")]
     found = texts(spark, rows)
