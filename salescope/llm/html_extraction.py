@@ -37,14 +37,17 @@ TOKEN = re.compile(
     r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-zA-Z!?][^>]*>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements within a line of text; they neither end a block nor name it.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(["article", "main"])
+# Class words never mark these, as they hold the article.
+HOLDERS = CONTENT | {"html", "body"}
 BOILERPLATE = frozenset("nav header footer aside form button dialog menu head".split())
-# Words in class, id or role that mark a part as not belonging to the article.
+# Names in class, id or role that mark a part as not belonging to the article. Only whole names count: compound ones such as
+# "with-sidebar" or "article-header" often stand on the article itself.
 BOILERPLATE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                               "cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo "
                               "related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split())
@@ -83,7 +86,11 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             if stack and stack[-1][0] == name and name in ("p", "li", "td", "tr", "dd", "dt", "option"):
                 stack.pop()
             inside = any(n in CONTENT for n, _ in stack)
-            bad = name in BOILERPLATE and not (name == "header" and inside) or bool(_words(token[4]) & BOILERPLATE_WORDS)
+            if name in CONTENT and not inside:  # what holds the article is no boilerplate, whatever its class says
+                stack[:] = [(n, n if n not in BOILERPLATE else label) for n, label in stack]
+            # An article within an article is a comment or a teaser if its class says so.
+            named = name not in HOLDERS or name == "article" and any(n == "article" for n, _ in stack)
+            bad = name in BOILERPLATE and not (name == "header" and inside) or named and bool(_words(token[4]) & BOILERPLATE_WORDS)
             stack.append((name, name + "!" * bad))
     text.append(page[at:])
     end_block()
@@ -93,7 +100,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
 def _words(attributes: str | None) -> set[str]:
     if not attributes or "=" not in attributes:
         return set()
-    return {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+    return {w for m in NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}
 
 
 def page_wrapper(blocks: list[tuple[str, str]]) -> list[list]:

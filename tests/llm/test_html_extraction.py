@@ -1,7 +1,7 @@
 import pyarrow as pa
 
 from salescope.llm import html_extraction
-from salescope.llm.html_extraction import extract_main_text, merge_wrappers, page_blocks, page_wrapper
+from salescope.llm.html_extraction import extract_main_text, main_blocks, merge_wrappers, page_blocks, page_wrapper
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/">Menu</a></li></ul></nav><!-- ad --><div class="ad">Buy</div>
@@ -38,6 +38,20 @@ def test_odd_pages(spark):
     assert texts(spark, []) == {}
 
 
+def main_text(page):
+    return [text for _, text in main_blocks(page_blocks(page))]
+
+
+def test_class_names_do_not_condemn_the_article():
+    body = "<h1 class='article-header'>Title</h1><p data-id=share>Body</p>"
+    for page in (f"<body class='no-sidebar'><article>{body}</article>", f"<div class='content with-sidebar'>{body}</div>",
+                 f"<article class='post has-comments'>{body}</article>", f"<html class=menu><body class=popup><main id=widget>{body}",
+                 f"<div class='widget'><section id=social><article class=sponsored>{body}</article></section></div>"):
+        assert main_text(page) == ["Title", "Body"], page
+    comments = "<div class='comments'><article><p>Nice</p></article></div><article class='comment'>Good</article>"
+    assert main_text(f"<article>{body}{comments}</article>") == ["Title", "Body"]
+
+
 def test_merging_marks_optional_repeated_and_slots():
     a = page_wrapper(page_blocks("<h1>A</h1><p>x</p><p>y</p><pre>same</pre>"))
     b = page_wrapper(page_blocks("<h1>B</h1><pre>same</pre>"))
