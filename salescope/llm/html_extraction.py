@@ -42,6 +42,8 @@ NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that end where the next of their kind starts.
+SELF_ENDING = frozenset("p li td tr dd dt option".split())
 CONTENT = frozenset(["article", "main"])
 # Class words never mark these, as they hold the article.
 HOLDERS = CONTENT | {"html", "body"}
@@ -75,7 +77,10 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         name = (token[3] or "").lower()
         if name == "br":
             text.append(" ")
-        if not name or name in INLINE and not _words(token[4]) & BOILERPLATE_WORDS or name in VOID - {"hr"}:
+        if not name or name in VOID - {"hr"}:
+            continue
+        # Inline elements count only if marked as boilerplate, and within one of the same name, to find its end.
+        if name in INLINE and all(n != name for n, _ in stack) and (token[2] or not _words(token[4]) & BOILERPLATE_WORDS):
             continue
         end_block()
         if token[2]:
@@ -83,8 +88,10 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             if depth is not None:
                 del stack[depth:]
         elif name != "hr" and not token[4].endswith("/"):
-            if stack and stack[-1][0] == name and name in ("p", "li", "td", "tr", "dd", "dt", "option"):
-                stack.pop()
+            if name in SELF_ENDING:
+                block = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
+                if block is not None and stack[block][0] == name:
+                    del stack[block:]
             inside = any(n in CONTENT for n, _ in stack)
             if name in CONTENT and not inside:  # what holds the article is no boilerplate, whatever its class says
                 stack[:] = [(n, n if n not in BOILERPLATE else label) for n, label in stack]

@@ -52,6 +52,12 @@ def test_class_names_do_not_condemn_the_article():
     assert main_text(f"<article>{body}{comments}</article>") == ["Title", "Body"]
 
 
+def test_text_after_a_marked_inline_element():
+    page = ("<article><p>One <a class='share' href='/s'>Share</a> two <a href='/x'>three</a></p><span class=ad>Buy <span>now</span> or"
+            " never</span>Four<p>Five</p><p>Six <em class=promo>Sale<p>Seven</p></article>")
+    assert main_text(page) == ["One", "two three", "Four", "Five", "Six", "Seven"]
+
+
 def test_merging_marks_optional_repeated_and_slots():
     a = page_wrapper(page_blocks("<h1>A</h1><p>x</p><p>y</p><pre>same</pre>"))
     b = page_wrapper(page_blocks("<h1>B</h1><pre>same</pre>"))
