@@ -111,20 +111,24 @@ def _words(attributes: str | None) -> set[str]:
 
 
 def page_wrapper(blocks: list[tuple[str, str]]) -> list[list]:
-    """Wrapper of a single page: ``[path, optional, repeated, text hash or None for a slot]`` per group of blocks."""
+    """Wrapper of a single page: ``[path, optional, repeated, text hash or None for a slot, page]`` per group of blocks.
+
+    ``page`` is a hash of the only page that has the group (copies count once), None once different pages have it.
+    """
+    page = xxhash.xxh64_hexdigest("\n".join(text for _, text in blocks))
     wrapper: list[list] = []
     for path, text in blocks:
         if wrapper and wrapper[-1][0] == path:
-            wrapper[-1][2:] = [True, None]
+            wrapper[-1][2:4] = [True, None]
         else:
-            wrapper.append([path, False, False, xxhash.xxh64_hexdigest(text)])
+            wrapper.append([path, False, False, xxhash.xxh64_hexdigest(text), page])
     return wrapper
 
 
 def merge_wrappers(a: list[list], b: list[list]) -> list[list]:
     """Smallest common generalisation of two wrappers along their best alignment."""
     def both(x: list, y: list) -> list:
-        return [x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None]
+        return [x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, x[4] if x[4] == y[4] else None]
 
     left, right = [x[0] for x in a], [x[0] for x in b]
     if left == right:
@@ -134,12 +138,12 @@ def merge_wrappers(a: list[list], b: list[list]) -> list[list]:
         if kind == "equal":
             merged += [both(x, y) for x, y in zip(a[i:j], b[k:m], strict=True)]
         else:
-            merged += [[x[0], True, x[2], x[3]] for x in a[i:j] + b[k:m]]
+            merged += [[x[0], True, *x[2:]] for x in a[i:j] + b[k:m]]
     folded: list[list] = []
     known: dict[str, list] = {}
     for node in merged:  # an optional group that stands elsewhere already is the same group, repeated
         if node[1] and node[0] in known:
-            known[node[0]][1:] = [True, True, None]
+            known[node[0]][1:] = [True, True, None, None]
         else:
             folded.append(node)
             known.setdefault(node[0], node)
@@ -184,10 +188,10 @@ def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
 
 
 def content_slots(wrapper: list[list]) -> set[str]:
-    """Paths of the blocks that hold a host's main text."""
+    """Paths of the blocks that hold a host's main text; text is fixed only if different pages share it."""
     marked = {node[0] for node in wrapper if CONTENT & set(node[0].split("/"))}
     plain = [node for node in wrapper if node[0] not in marked]
-    return marked | ({node[0] for node in plain if node[3] is None} or {node[0] for node in plain})
+    return marked | ({node[0] for node in plain if node[3] is None or node[4] is not None} or {node[0] for node in plain})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ def test_pages_without_article_beside_pages_with_one(spark):
         assert texts(spark, [(i, url, page, "h") for i, page in enumerate(pages)]) == {0: "Marked", 1: "Plain one", 2: "Plain two"}
 
 
+def test_single_pages_and_copies_keep_all_text(spark):
+    page = "<div><h1>Title</h1><p>a</p><p>b</p><pre>c</pre></div>"
+    rows = [(1, "http://f.example", page, ""), (2, "http://g.example", page, ""), (3, "http://g.example/copy", page, "")]
+    assert texts(spark, rows) == dict.fromkeys((1, 2, 3), "Title\na\nb\nc")
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (2, "no url", "", ""), (3, "http://c.example", "<<>< <p", None), (4, "http://d.example", "plain text", "")]
     found = texts(spark, rows)
