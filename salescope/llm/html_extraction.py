@@ -1,15 +1,17 @@
 """Main text of web pages through wrappers inferred for each host.
 
 Pages of one host come from a few templates. Each page is read as a row of
-blocks, named by the elements they stand in; equal neighbours fold into a
-repeated group. Aligning the rows of a host's pages, one after the other, gives
-a wrapper without alternatives: blocks that some pages lack become optional,
-blocks with differing text become slots, the rest is fixed template text.
+blocks; those that stand in the same elements form a group. Merging the groups
+of a host's pages gives a wrapper without alternatives: groups that some pages
+lack become optional, those with several blocks repeated, those with differing
+text slots. Text that all pages with a group have in it is fixed template text,
+if these are different pages and not copies or versions of one.
 
 Wrappers are merged within each task first and per host afterwards, so a host
-with very many pages sends one wrapper per task. A page's text is what stands
-in the wrapper's content slots: inside the article (or main) element where the
-page has one, else all slots outside of menus, notices, forms and the like.
+with very many pages sends one wrapper per task; the order of merging doesn't
+matter. A page's text is what the template doesn't fix: inside the article (or
+main) element where the page has one, else outside of menus, notices, forms and
+the like. A page that has nothing but fixed text keeps it.
 
 Defined results for odd input: null, empty and textless pages give an empty
 text; pages without a readable host share one wrapper; unclosed and misnested
@@ -22,7 +24,6 @@ import html
 import json
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 import xxhash
@@ -54,6 +55,9 @@ BOILERPLATE_WORDS = frozenset("ad ads advert advertisement adverts banner breadc
                               "cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo "
                               "related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split())
 MAX_HOSTS_HELD = 10_000
+# Pages that have most blocks in common may be versions of one text. From so many different pages on, what they share is template;
+# inside an article, which the host itself marks as text, it takes more of them.
+SURE_PAGES, MANY_PAGES = 3, 10
 WRAPPER_SCHEMA = "host string, wrapper string"
 
 
@@ -111,52 +115,46 @@ def _words(attributes: str | None) -> set[str]:
 
 
 def page_wrapper(blocks: list[tuple[str, str]]) -> list[list]:
-    """Wrapper of a single page: ``[path, optional, repeated, text hash or None for a slot, page]`` per group of blocks.
+    """Wrapper of a single page: ``[path, optional, repeated, text or None for a slot, shared, pages]`` per group of blocks.
 
-    ``page`` is a hash of the only page that has the group (copies count once), None once different pages have it.
+    Texts are hashes. ``shared`` has those that all pages with the group have in it; ``pages`` has hashes of different
+    pages with the group (copies count once), ``MANY_PAGES`` at most.
     """
     page = xxhash.xxh64_hexdigest("\n".join(text for _, text in blocks))
-    wrapper: list[list] = []
+    groups: dict[str, list] = {}
     for path, text in blocks:
-        if wrapper and wrapper[-1][0] == path:
-            wrapper[-1][2:4] = [True, None]
+        name = xxhash.xxh64_hexdigest(text)
+        if path in groups:
+            groups[path][2:4] = [True, None]
+            groups[path][4].append(name)
         else:
-            wrapper.append([path, False, False, xxhash.xxh64_hexdigest(text), page])
-    return wrapper
+            groups[path] = [path, False, False, name, [name], [page]]
+    return list(groups.values())
 
 
 def merge_wrappers(a: list[list], b: list[list]) -> list[list]:
-    """Smallest common generalisation of two wrappers along their best alignment."""
+    """Smallest common generalisation of two wrappers."""
     def both(x: list, y: list) -> list:
-        return [x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, x[4] if x[4] == y[4] else None]
-
-    left, right = [x[0] for x in a], [x[0] for x in b]
-    if left == right:
-        return [both(x, y) for x, y in zip(a, b, strict=True)]
-    merged: list[list] = []
-    for kind, i, j, k, m in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
-        if kind == "equal":
-            merged += [both(x, y) for x, y in zip(a[i:j], b[k:m], strict=True)]
-        else:
-            merged += [[x[0], True, *x[2:]] for x in a[i:j] + b[k:m]]
-    folded: list[list] = []
-    known: dict[str, list] = {}
-    for node in merged:  # an optional group that stands elsewhere already is the same group, repeated
-        if node[1] and node[0] in known:
-            known[node[0]][1:] = [True, True, None, None]
-        else:
-            folded.append(node)
-            known.setdefault(node[0], node)
-    return folded
+        return [x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, sorted(set(x[4]).intersection(y[4])),
+                sorted({*x[5], *y[5]})[:MANY_PAGES]]
+
+    only_b = {y[0]: y for y in b}
+    merged = [both(x, only_b.pop(x[0])) if x[0] in only_b else [x[0], True, *x[2:]] for x in a]
+    return merged + [[y[0], True, *y[2:]] for y in only_b.values()]
+
+
+def fixed_texts(wrapper: list[list]) -> dict[str, dict[str, int]]:
+    """Hashes of the template text by path, with the number of different pages that share it (``MANY_PAGES`` at most)."""
+    return {path: dict.fromkeys(shared, len(pages)) for path, _, _, _, shared, pages in wrapper if shared and len(pages) > 1}
 
 
-def _merged(batches: Iterator[pa.RecordBatch], wrapper_of) -> Iterator[pa.RecordBatch]:
+def _merged(batches: Iterator[pa.RecordBatch], wrapper_of, result_of=list) -> Iterator[pa.RecordBatch]:
     """Merge wrappers by host; hands on what it holds when a new host would exceed ``MAX_HOSTS_HELD``."""
     held: dict[str, list[list]] = {}
 
     def out() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(held), pa.string()), pa.array([json.dumps(w) for w in held.values()], pa.string())],
+            [pa.array(list(held), pa.string()), pa.array([json.dumps(result_of(w)) for w in held.values()], pa.string())],
             ["host", "wrapper"])
     for batch in batches:
         for host, value in zip(batch.column(0), batch.column(1), strict=True):
@@ -168,13 +166,13 @@ def _merged(batches: Iterator[pa.RecordBatch], wrapper_of) -> Iterator[pa.Record
     yield out()
 
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host of ``pages`` (``host, html``): ``host, wrapper`` (as JSON)."""
+def host_templates(pages: DataFrame) -> DataFrame:
+    """The fixed texts of each host of ``pages`` (``host, html``): ``host, wrapper`` (as JSON)."""
     def of_pages(batches):
         return _merged(batches, lambda page: page_wrapper(main_blocks(page_blocks(page))))
 
     def of_wrappers(batches):
-        return _merged(batches, json.loads)
+        return _merged(batches, json.loads, fixed_texts)
 
     partial = pages.select("host", "html").mapInArrow(of_pages, WRAPPER_SCHEMA)
     # In the order of hosts, all wrappers of one are merged before the next host comes.
@@ -187,30 +185,33 @@ def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return [block for block in clean if CONTENT & set(block[0].split("/"))] or clean
 
 
-def content_slots(wrapper: list[list]) -> set[str]:
-    """Paths of the blocks that hold a host's main text; text is fixed only if different pages share it."""
-    marked = {node[0] for node in wrapper if CONTENT & set(node[0].split("/"))}
-    plain = [node for node in wrapper if node[0] not in marked]
-    return marked | ({node[0] for node in plain if node[3] is None or node[4] is not None} or {node[0] for node in plain})
+def main_text(page: str | None, fixed: dict[str, dict[str, int]]) -> str:
+    """Text of the main blocks that is not ``fixed``, or of all of them if nothing else is left."""
+    blocks = main_blocks(page_blocks(page))
+    sharing = [fixed[path].get(xxhash.xxh64_hexdigest(text), 0) if path in fixed else 0 for path, text in blocks]
+    sure = MANY_PAGES if any(CONTENT & set(path.split("/")) for path, _ in blocks[:1]) else SURE_PAGES
+    fixed_from = sure if sum(0 < pages < sure for pages in sharing) > sharing.count(0) else 2
+    own = [text for (_, text), pages in zip(blocks, sharing, strict=True) if pages < fixed_from]
+    return "\n".join(own or [text for _, text in blocks])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of the column ``html``; ``url`` tells the host."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    wrappers = materialize(host_wrappers(pages.select(host.alias("host"), "html")))
+    wrappers = materialize(host_templates(pages.select(host.alias("host"), "html")))
     wrappers = wrappers.select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
 
-    slots: dict[str, set[str]] = {}
+    templates: dict[str | None, dict[str, dict[str, int]]] = {}
 
     @F.arrow_udf("string")
     def extract(page: pa.Array, wrapper: pa.Array) -> pa.Array:
         texts = []
         for source, rule in zip(page.to_pylist(), wrapper.to_pylist(), strict=True):
-            if rule not in slots:
-                if len(slots) >= MAX_HOSTS_HELD:
-                    slots.clear()
-                slots[rule] = content_slots(json.loads(rule)) if rule else set()
-            texts.append("\n".join(text for path, text in main_blocks(page_blocks(source)) if path in slots[rule]))
+            if rule not in templates:
+                if len(templates) >= MAX_HOSTS_HELD:
+                    templates.clear()
+                templates[rule] = json.loads(rule or "{}")
+            texts.append(main_text(source, templates[rule]))
         return pa.array(texts, pa.string())
 
     joined = pages.join(bounded(wrappers), host == F.col("_host"), "left")

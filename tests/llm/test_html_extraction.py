@@ -1,7 +1,17 @@
+from functools import reduce
+
 import pyarrow as pa
 
 from salescope.llm import html_extraction
-from salescope.llm.html_extraction import extract_main_text, main_blocks, merge_wrappers, page_blocks, page_wrapper
+from salescope.llm.html_extraction import (
+    extract_main_text,
+    fixed_texts,
+    main_blocks,
+    main_text,
+    merge_wrappers,
+    page_blocks,
+    page_wrapper,
+)
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/">Menu</a></li></ul></nav><!-- ad --><div class="ad">Buy</div>
@@ -37,6 +47,26 @@ def test_single_pages_and_copies_keep_all_text(spark):
     assert texts(spark, rows) == dict.fromkeys((1, 2, 3), "Title\na\nb\nc")
 
 
+def test_fixed_text_inside_the_article_goes(spark):
+    # Made-up pages; the notice stands among the paragraphs and has no telling class.
+    pages = [f"<article><h1>Title {i}</h1><p>Text {i}</p>{'<h2>More</h2>' * (i == 1)}<p>Read our terms.</p>"
+             f"<div class='terms-box'>All rights reserved</div></article>" for i in range(3)]
+    found = texts(spark, [(i, "http://i.example", page, "") for i, page in enumerate(pages)])
+    assert found == {0: "Title 0\nText 0", 1: "Title 1\nText 1\nMore", 2: "Title 2\nText 2"}
+
+
+def test_versions_of_one_article_stay_whole(spark):
+    pages = [f"<article><h1>Title</h1><p>One</p><p>Two</p><p>Three {i}</p></article>" for i in range(2)]
+    found = texts(spark, [(i, "http://j.example", page, "") for i, page in enumerate(pages)])
+    assert found == {i: f"Title\nOne\nTwo\nThree {i}" for i in range(2)}
+
+
+def test_many_pages_tell_notices_from_short_articles():
+    pages = [f"<article><p>Text {i}</p><p>Our terms.</p><p>Our prices.</p></article>" for i in range(12)]
+    merged = reduce(merge_wrappers, [page_wrapper(main_blocks(page_blocks(page))) for page in pages])
+    assert [main_text(page, fixed_texts(merged)) for page in pages] == [f"Text {i}" for i in range(12)]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (2, "no url", "", ""), (3, "http://c.example", "<<>< <p", None), (4, "http://d.example", "plain text", "")]
     found = texts(spark, rows)
@@ -44,7 +74,7 @@ def test_odd_pages(spark):
     assert texts(spark, []) == {}
 
 
-def main_text(page):
+def clean_texts(page):
     return [text for _, text in main_blocks(page_blocks(page))]
 
 
@@ -53,15 +83,15 @@ def test_class_names_do_not_condemn_the_article():
     for page in (f"<body class='no-sidebar'><article>{body}</article>", f"<div class='content with-sidebar'>{body}</div>",
                  f"<article class='post has-comments'>{body}</article>", f"<html class=menu><body class=popup><main id=widget>{body}",
                  f"<div class='widget'><section id=social><article class=sponsored>{body}</article></section></div>"):
-        assert main_text(page) == ["Title", "Body"], page
+        assert clean_texts(page) == ["Title", "Body"], page
     comments = "<div class='comments'><article><p>Nice</p></article></div><article class='comment'>Good</article>"
-    assert main_text(f"<article>{body}{comments}</article>") == ["Title", "Body"]
+    assert clean_texts(f"<article>{body}{comments}</article>") == ["Title", "Body"]
 
 
 def test_text_after_a_marked_inline_element():
     page = ("<article><p>One <a class='share' href='/s'>Share</a> two <a href='/x'>three</a></p><span class=ad>Buy <span>now</span> or"
             " never</span>Four<p>Five</p><p>Six <em class=promo>Sale<p>Seven</p></article>")
-    assert main_text(page) == ["One", "two three", "Four", "Five", "Six", "Seven"]
+    assert clean_texts(page) == ["One", "two three", "Four", "Five", "Six", "Seven"]
 
 
 def test_merging_marks_optional_repeated_and_slots():
