@@ -3,7 +3,9 @@
 Fixed cutoffs reject whole languages or sources that merely look different.
 Here only two base rules are fixed; every other limit is an outlier fence taken
 from quantile sketches of the measure within the document's own language and
-source. The sketches are partial aggregates that Spark merges, so one huge
+source. Most texts have no symbols or repeats at all, so that quartiles say
+little of them; these measures may also not go far beyond the group's 99th
+percentile. The sketches are partial aggregates that Spark merges, so one huge
 source is summarised where its rows lie. Groups with too few documents use the
 fence of their language, and if that is small too, of the whole corpus.
 
@@ -29,6 +31,9 @@ MAX_REPEATED_PERCENT = 30
 FENCE = 3.0
 # Least range assumed for a measure, so that a group whose documents are all alike keeps some play.
 LEAST_RANGE = {"word_length": 0.5, "symbol_share": 0.1, "dup_line_share": 0.2, "repeat_share": 0.1}
+# How far a share may lie beyond the percentile TAIL of its group.
+TAIL = 0.99
+TAIL_PLAY = {"symbol_share": 0.1, "dup_line_share": 0.05, "repeat_share": 0.02}
 MIN_GROUP_ROWS = 100
 SKETCH_ACCURACY = 10_000
 
@@ -80,12 +85,15 @@ def adaptive_limits(rates: DataFrame) -> DataFrame:
     sketches = (rates.where(~F.col("base_failed"))
                 .rollup("lang", "source")
                 .agg(F.grouping_id().alias("level"), F.count("*").alias("rows"),
-                     *[F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY).alias(name) for name in LEAST_RANGE]))
+                     *[F.percentile_approx(name, [0.25, 0.75, TAIL], SKETCH_ACCURACY).alias(name) for name in LEAST_RANGE]))
     limits = []
     for name in LEAST_RANGE:
         low, high = F.get(name, F.lit(0)), F.get(name, F.lit(1))
         play = FENCE * F.greatest(high - low, F.lit(LEAST_RANGE[name]))
-        limits.append(F.struct((low - play).alias("low"), (high + play).alias("high")).alias(f"{name}_limits"))
+        top = high + play
+        if name in TAIL_PLAY:
+            top = F.least(top, F.get(name, F.lit(2)) + TAIL_PLAY[name])
+        limits.append(F.struct((low - play).alias("low"), top.alias("high")).alias(f"{name}_limits"))
     return sketches.where((F.col("rows") >= MIN_GROUP_ROWS) | (F.col("level") == 3)).select(
         "lang", "source", "level", F.struct(*limits).alias("limits"))
 

@@ -58,3 +58,22 @@ def test_rule_counts(spark):
     assert found[3] == (30, 30, 0, 0, 30, True, False)
     assert found[4][4:] == (0, False, True)
     assert quality_verdicts(docs.where(F.lit(False))).collect() == []
+
+
+def test_each_measure_can_reject(spark):
+    def prose(i, n):
+        return [f"w{i % 7}{j:03}" for j in range(n)]
+
+    rows = [(i, " ".join(prose(i, 60 + i % 40))) for i in range(300)]
+    odd = {
+        "word length": " ".join(word * 3 for word in prose(1, 60)),
+        "symbols": "# ".join(prose(2, 60)),
+        "repeated lines": "\n".join(["\nagain\n".join(prose(3, 16)), *prose(5, 15)]),
+        "repeated words": " ".join(prose(4, 100) + prose(4, 10)),
+    }
+    rows += [(1000 + i, body) for i, body in enumerate(odd.values())]
+    docs = spark.createDataFrame([(i, body, "en", "s") for i, body in rows], "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in quality_verdicts(docs).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {i for i, r in found.items() if not r.kept} == {1000, 1001, 1002, 1003}
+    assert (found[1002].n_dup_lines, found[1002].n_repeat_words, found[1003].n_repeat_words) == (14, 0, 20)
