@@ -88,10 +88,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SentencePiece ids of each document."""
+    """SentencePiece ids of each document, and the hash of the text that they decode to."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return sentencepiece_codec.encode_texts(docs, token_model()).select(
-        "doc_id", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"), "tokens")
+    model = token_model()
+    coded = sentencepiece_codec.encode_texts(docs, model)
+    return coded.select(
+        "doc_id", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"), "tokens",
+        F.sha2(sentencepiece_codec.decoded(F.col("tokens"), coded, model), 256).alias("decoded_sha256"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

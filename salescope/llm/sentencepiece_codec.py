@@ -209,15 +209,13 @@ class PieceModel:
             before = word
         return encoded
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of a row of piece ids."""
-        out = bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                out.append(self.byte_of[i])
-            elif i not in self.silent:
-                out += (" ⁇ " if i == self.unknown else self.texts[i].replace(SPACE, " ")).encode()
-        return out.decode("utf-8", "replace").removeprefix(" ")
+    def piece_bytes(self, i: int) -> bytes:
+        """What a piece id stands for in a text."""
+        if i in self.byte_of:
+            return bytes([self.byte_of[i]])
+        if i in self.silent:
+            return b""
+        return (" ⁇ " if i == self.unknown else self.texts[i].replace(SPACE, " ")).encode()
 
 
 def load_model(path: str) -> PieceModel:
@@ -249,15 +247,24 @@ def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text", to: str
         missing = pa.array([r is None for r in rows], pa.bool_())
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=missing)
 
-    return docs.withColumn(to, encode(F.col(text)))
+    # Declared nondeterministic so that Spark doesn't encode again for each use of the ids.
+    return docs.withColumn(to, encode.asNondeterministic()(F.col(text)))
 
 
 def decoded(tokens: Column, docs: DataFrame, model: PieceModel) -> Column:
     """Text of a column of piece ids of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    pieces = docs.sparkSession.sparkContext.broadcast([model.piece_bytes(i) for i in range(len(model.texts))])
+    known: list[pa.Array] = []
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([None if r is None else shared.value.decode(r) for r in rows.to_pylist()], pa.string())
+        if not known:
+            known.append(pa.array(pieces.value, pa.large_binary()))
+        # The pieces of all rows lie one after the other in memory, so each text is a cut of it.
+        found = known[0].take(rows.values)
+        starts = np.frombuffer(found.buffers()[1], np.int64)[rows.offsets.to_numpy()].tolist() if len(found) else [0] * (len(rows) + 1)
+        joined = memoryview(found.buffers()[2] or b"")
+        return pa.array([str(joined[a:b], "utf-8", "replace").removeprefix(" ") if valid else None
+                         for a, b, valid in zip(starts, starts[1:], rows.is_valid().to_pylist(), strict=False)], pa.string())
 
     return decode(tokens)

@@ -4,6 +4,7 @@ import random
 import sentencepiece
 from pyspark.sql import functions as F
 
+from salescope.llm.queries import document_tokens
 from salescope.llm.sentencepiece_codec import UNIGRAM, PieceModel, decoded, encode_texts, load_model
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -24,6 +25,13 @@ def test_equals_the_library_and_decodes_to_the_text(spark):
         assert row.back == row.text
 
 
+def test_tokens_of_a_table_decode_to_its_texts(spark, sf0001):
+    coded = document_tokens(spark, sf0001)
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", F.sha2("text", 256).alias("expected"))
+    rows = coded.join(docs, "doc_id").collect()
+    assert len(rows) >= 200 and all(row.decoded_sha256 == row.expected for row in rows)
+
+
 def test_best_scored_segmentation_of_a_unigram_vocabulary():
     model = PieceModel.__new__(PieceModel)
     model.scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -4.0, "ba": -2.2, "bab": -6.0}
