@@ -12,6 +12,7 @@ from salescope.llm import (
     html_extraction,
     language_id,
     line_dedup,
+    pitman_yor_lm,
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
@@ -116,3 +117,12 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeated_bytes(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document, learned from documents outside the held-out fold."""
+    part = fold(F.col("doc_id"), pitman_yor_lm.FOLDS)
+    scored = pitman_yor_lm.score_texts(_table(spark, data_dir, "documents"), part != pitman_yor_lm.HELD_OUT_FOLD)
+    return scored.select(
+        "doc_id", F.coalesce(part == pitman_yor_lm.HELD_OUT_FOLD, F.lit(False)).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score")
