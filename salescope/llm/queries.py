@@ -112,11 +112,14 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without byte strings that occur more than once."""
+    """What is left of each document without byte strings that occur more than once.
+
+    In ``text``, characters that lost some of their bytes are replaced by U+FFFD.
+    """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeated_bytes(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_probability(spark: SparkSession, data_dir: str) -> DataFrame:

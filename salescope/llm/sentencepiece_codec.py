@@ -14,8 +14,9 @@ neighbouring pair is, so each prefix has one valid last piece, found from the
 states before it.
 
 Results equal the SentencePiece library's for models that keep the text as it
-is (no normalisation). Null texts give null, empty texts no pieces; other
-columns pass through.
+is (no normalisation). Null texts give null, empty texts no pieces, an empty
+table an empty result; other columns pass through, but for one called
+``tokens``, which is replaced.
 """
 
 from __future__ import annotations
@@ -29,10 +30,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.batches import sizes, spans
+
 SPACE = "▁"
 UNIGRAM, BYTE_PAIR = 1, 2
-# Encoded words that a task remembers between batches.
-MAX_KNOWN_WORDS = 500_000
+# What a task remembers between batches: encoded words, and whether pieces follow each other.
+MAX_KNOWN_WORDS = 200_000
+MAX_KNOWN_NEIGHBOURS = 1 << 18
+# Texts and tokens that it works on at once, each in one piece.
+CHUNK_BYTES = 4 << 20
+CHUNK_TOKENS = 1 << 20
 UNKNOWN_PENALTY = 10.0
 NO_MERGE = float("-inf")
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -117,7 +124,7 @@ class PieceModel:
         self.lowest = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.piece_ids = lru_cache(1 << 17)(self._piece_ids)
         self.merges = lru_cache(1 << 17)(self._merges)
-        self.follows = lru_cache(1 << 20)(self._follows)
+        self.follows = lru_cache(MAX_KNOWN_NEIGHBOURS)(self._follows)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("piece_ids", "merges", "follows")}
@@ -233,9 +240,9 @@ def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text", to: str
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         rows = []
-        for part in range(0, len(texts), 1000):
+        for start, count in spans(sizes(texts), CHUNK_BYTES):
             split = [None if t is None else cut(SPACE + t.replace(" ", SPACE)) if t else []
-                     for t in texts[part:part + 1000].to_pylist()]
+                     for t in texts.slice(start, count).to_pylist()]
             new = {w for words in split if words for w in words}.difference(known)
             if len(known) + len(new) > MAX_KNOWN_WORDS:
                 known.clear()
@@ -260,11 +267,16 @@ def decoded(tokens: Column, docs: DataFrame, model: PieceModel) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         if not known:
             known.append(pa.array(pieces.value, pa.large_binary()))
-        # The pieces of all rows lie one after the other in memory, so each text is a cut of it.
-        found = known[0].take(rows.values)
-        starts = np.frombuffer(found.buffers()[1], np.int64)[rows.offsets.to_numpy()].tolist() if len(found) else [0] * (len(rows) + 1)
-        joined = memoryview(found.buffers()[2] or b"")
-        return pa.array([str(joined[a:b], "utf-8", "replace").removeprefix(" ") if valid else None
-                         for a, b, valid in zip(starts, starts[1:], rows.is_valid().to_pylist(), strict=False)], pa.string())
+        texts = []
+        for start, count in spans(sizes(rows), CHUNK_TOKENS):
+            part = rows.slice(start, count)
+            # The pieces of these rows lie one after the other in memory, so each text is a cut of it.
+            found = known[0].take(part.flatten())
+            places = np.frombuffer(found.buffers()[1], np.int64) if len(found) else np.zeros(1, np.int64)
+            bounds = places[np.cumsum([0, *sizes(part)])].tolist()
+            joined = memoryview(found.buffers()[2] or b"")
+            texts += [str(joined[a:b], "utf-8", "replace").removeprefix(" ") if valid else None
+                      for a, b, valid in zip(bounds, bounds[1:], part.is_valid().to_pylist(), strict=False)]
+        return pa.array(texts, pa.string())
 
     return decode(tokens)

@@ -130,7 +130,7 @@ def _positions(steps: bytes, counts: np.ndarray) -> np.ndarray:
 
 
 def _parcels(keys: list[bytes], starts: list[np.ndarray], names: list[np.ndarray], parts: int, name_bytes: int) -> pa.RecordBatch:
-    """Names and positions of a batch of documents, one row for each part of the name space.
+    """Names and positions of a batch of documents, one row for each part of the name space that has any.
 
     Of names that occur more than once in the batch, the first position carries
     the name; all are marked as known repeats.
@@ -145,14 +145,15 @@ def _parcels(keys: list[bytes], starts: list[np.ndarray], names: list[np.ndarray
     later[order] = same[:-1]
     part = (name % np.uint64(parts)).astype(np.uint32)
     parcel, rows = hashlib.md5(b"".join(keys)).digest(), []
-    for number in range(parts):
-        chosen = np.flatnonzero(part == number)
+    by_part = np.argsort(part, kind="stable")
+    used_parts, firsts = np.unique(part[by_part], return_index=True)
+    for number, chosen in zip(used_parts.tolist(), np.split(by_part, firsts[1:]), strict=True):
         counts = np.bincount(owner[chosen], minlength=len(keys))
         used = np.flatnonzero(counts)
         sent = chosen[~later[chosen]]
         flags = known[chosen].astype(np.uint8) + later[chosen]
         quotient = (name[sent] // np.uint64(parts)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :name_bytes]
-        rows.append((number, parcel, b"" if number else b"".join(keys), _packed(used), _packed(counts[used]),
+        rows.append((number, parcel, b"" if rows else b"".join(keys), _packed(used), _packed(counts[used]),
                      _steps(start[chosen], counts[used]), quotient.tobytes(), flags.tobytes()))
     return pa.RecordBatch.from_pylist([dict(zip(_PARCEL.names, row, strict=True)) for row in rows], _PARCEL)
 

@@ -10,6 +10,13 @@ from salescope.llm.sentencepiece_codec import UNIGRAM, PieceModel, decoded, enco
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def test_empty_table_and_clashing_column(spark):
+    docs = spark.createDataFrame([("a b", "old")], "text string, tokens string")
+    model = load_model(MODEL)
+    assert encode_texts(docs.limit(0), model).count() == 0
+    assert encode_texts(docs, model).first().tokens == sentencepiece.SentencePieceProcessor(model_file=MODEL).encode("a b")
+
+
 def test_equals_the_library_and_decodes_to_the_text(spark):
     """Made-up texts with runs of spaces, control characters, rare letters and emoji."""
     rnd = random.Random(1)
