@@ -243,10 +243,13 @@ def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text", to: str
         for start, count in spans(sizes(texts), CHUNK_BYTES):
             split = [None if t is None else cut(SPACE + t.replace(" ", SPACE)) if t else []
                      for t in texts.slice(start, count).to_pylist()]
-            new = {w for words in split if words for w in words}.difference(known)
+            met = {w for words in split if words for w in words}
+            new = met.difference(known)
             if len(known) + len(new) > MAX_KNOWN_WORDS:
+                # Words of these texts stay known, which most frequent ones are among.
+                kept = {w: known[w] for w in met.difference(new)}
                 known.clear()
-                new = {w for words in split if words for w in words}
+                known.update(kept)
             known.update(shared.value.encode_words(list(new)))
             rows += [None if words is None else b"".join(map(known.__getitem__, words)) for words in split]
         ends = np.cumsum([0] + [len(r or b"") // 4 for r in rows], dtype=np.int32)
