@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import curated as cur
-from salescope.plans import approx, audit, customers, drivers, kpis, models, products, purchasing, refresh, rfm, subcategory
+from salescope.plans import approx, audit, customers, drivers, kpis, models, products, purchasing, recommendations, refresh, rfm, star, store, subcategory
 from salescope.streaming import daily, upsert
 from salescope.plans.curated import Curated
 from salescope.sources.tables import load_tables
@@ -363,3 +363,15 @@ def watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.kpi_refresh(spark, data_dir)
+
+
+def curated_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.curated_store_update(spark, data_dir)
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.sales_star_schema(curated(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.product_recommendations(curated(spark, data_dir))
