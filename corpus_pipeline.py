@@ -24,7 +24,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = quality_classifier.fit_quality_model(queries.outside_fold(
         docs, quality_classifier.FOLDS, quality_classifier.HELD_OUT_FOLD), labels)
     scored = quality_classifier.quality_scores(docs.withColumnRenamed("score", "_score"), model)
-    return scored.where(F.col("score") >= quality_classifier.GOOD_FROM).select(*docs.columns)
+    return scored.where(F.col("score") >= quality_classifier.GOOD_FROM).select(
+        *[F.col("_score").alias(c) if c == "score" else c for c in docs.columns])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

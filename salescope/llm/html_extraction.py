@@ -35,13 +35,13 @@ from salescope.session import materialize
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|noscript|template|iframe|select|svg(?![^>]*/>))\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-zA-Z!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements within a line of text; they neither end a block nor name it.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup svg time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end where the next of their kind starts.
 SELF_ENDING = frozenset("p li td tr dd dt option".split())
@@ -54,6 +54,9 @@ BOILERPLATE = frozenset("nav header footer aside form button dialog menu head".s
 BOILERPLATE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                               "cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo "
                               "related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Inside an article, compound names that start with these do so too, such as "comment-list" or "ad-slot".
+LEADING_WORDS = frozenset("ad ads advert advertisement comment comments cookie newsletter popup promo related share sharing social subscribe".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAX_HOSTS_HELD = 10_000
 # Pages that have most blocks in common may be versions of one text. From so many different pages on, what they share is template;
 # inside an article, which the host itself marks as text, it takes more of them.
@@ -102,6 +105,8 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             # An article within an article is a comment or a teaser if its class says so.
             named = name not in HOLDERS or name == "article" and any(n == "article" for n, _ in stack)
             bad = name in BOILERPLATE and not (name == "header" and inside) or named and bool(_words(token[4]) & BOILERPLATE_WORDS)
+            bad |= named and inside and name not in HEADINGS and any(
+                re.split("[-_]", word)[0] in LEADING_WORDS for word in _words(token[4]))
             stack.append((name, name + "!" * bad))
     text.append(page[at:])
     end_block()
@@ -185,13 +190,21 @@ def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return [block for block in clean if CONTENT & set(block[0].split("/"))] or clean
 
 
+def heads_article(path: str) -> bool:
+    elements = path.split("/")
+    return elements[-1] in HEADINGS and bool(CONTENT & set(elements))
+
+
 def main_text(page: str | None, fixed: dict[str, dict[str, int]]) -> str:
-    """Text of the main blocks that is not ``fixed``, or of all of them if nothing else is left."""
+    """Text of the main blocks that is not ``fixed``, or of all of them if nothing else is left.
+
+    Headings of an article belong to it, also those that all pages of the host have.
+    """
     blocks = main_blocks(page_blocks(page))
     sharing = [fixed[path].get(xxhash.xxh64_hexdigest(text), 0) if path in fixed else 0 for path, text in blocks]
     sure = MANY_PAGES if any(CONTENT & set(path.split("/")) for path, _ in blocks[:1]) else SURE_PAGES
     fixed_from = sure if sum(0 < pages < sure for pages in sharing) > sharing.count(0) else 2
-    own = [text for (_, text), pages in zip(blocks, sharing, strict=True) if pages < fixed_from]
+    own = [text for (path, text), pages in zip(blocks, sharing, strict=True) if pages < fixed_from or heads_article(path)]
     return "\n".join(own or [text for _, text in blocks])
 
 

@@ -15,7 +15,6 @@ Defined results for odd input: null texts and texts without letters are
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,6 @@ FILTERS = 16
 # At most about this many texts are learned from, each with one excerpt of EXCERPT_CHARS characters.
 SAMPLE_ROWS = 8_000
 EXCERPT_CHARS = 400
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -133,7 +131,7 @@ def predict_languages(docs: DataFrame, model: ByteConvNet) -> DataFrame:
         names, scores = [], []
         for text in texts:
             text = text.as_py()
-            if not text or not model.languages or not LETTER.search(text.decode("utf-8", "replace")):
+            if not text or not model.languages or not any(map(str.isalpha, text.decode("utf-8", "replace"))):
                 names.append(UNDETERMINED)
                 scores.append(0.0)
                 continue

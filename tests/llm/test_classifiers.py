@@ -20,12 +20,12 @@ def test_language(spark):
     rnd = random.Random(1)
     of = {"aa": ["the", "ing", "wh"], "bb": ["sch", "ung", "ö"]}
     rows = [(i, text(rnd, of[lang], 40), lang) for i in range(300) for lang in [rnd.choice(["aa", "bb"])]]
-    docs = spark.createDataFrame(rows + ODD, "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + ODD + [(9100, "½ 3 ²", None)], "doc_id long, text string, lang string")
     model = fit_language_model(docs.where("doc_id % 3 <> 0"))
     found = {r.doc_id: r for r in predict_languages(docs, model).collect()}
     held = [found[i].lang_pred == lang for i, _, lang in rows if i % 3 == 0]
     assert sum(held) > 0.95 * len(held)
-    assert {(found[i].lang_pred, found[i].score) for i in (9001, 9002, 9003)} == {("und", 0.0)}
+    assert {(found[i].lang_pred, found[i].score) for i in (9001, 9002, 9003, 9100)} == {("und", 0.0)}
 
 
 def test_quality_and_toxicity(spark):

@@ -109,3 +109,16 @@ def test_one_wrapper_per_host_beyond_the_number_held(monkeypatch):
                for i in range(0, len(hosts), 4)]
     merged = html_extraction._merged(batches, lambda page: page_wrapper(page_blocks(page)))
     assert [host for batch in merged for host in batch.column(0).to_pylist()] == sorted(set(hosts))
+
+
+def test_shared_headings_of_articles_stay(spark):
+    pages = [f"<article><h1>Title {i}</h1><p>Text {i}</p><h2>Summary</h2><p>Short {i}</p></article>" for i in range(12)]
+    found = texts(spark, [(i, "http://k.example", page, "") for i, page in enumerate(pages)])
+    assert found == {i: f"Title {i}\nText {i}\nSummary\nShort {i}" for i in range(12)}
+
+
+def test_self_closed_drawings_and_compound_names():
+    page = ("<article class='has-comments'><h1>Title</h1><svg viewBox='0 0 1 1'/><p>One <svg/>two</p><svg><text>no</text></svg>"
+            "<div class='with-sidebar'><p>Three</p></div><div class='ad-slot'>Buy</div><ul class='comment-list'><li>Nice!</li></ul>"
+            "<div class='newsletter-signup'>Mail</div><h2 class='social-history'>Past</h2></article>")
+    assert main_text(page, {}) == "Title\nOne two\nThree\nPast"
