@@ -112,7 +112,7 @@ def build_trees(leaves: DataFrame, levels: int = LEVELS) -> Trees:
 def descend(trees: Trees, wanted: DataFrame, starts: DataFrame) -> DataFrame:
     """Leaves ``wanted`` (``tree, number, asked``) with their ``digest`` and the ``segments`` passed on the way from the top.
 
-    ``starts`` gives each tree's top ``digest`` and the segments above it.
+    ``starts`` gives each tree's top ``digest``, which they keep as ``top``, and the segments above it.
     """
     visits = []
     for _ in trees.records:
@@ -121,16 +121,16 @@ def descend(trees: Trees, wanted: DataFrame, starts: DataFrame) -> DataFrame:
             F.collect_list(F.struct(digit.alias("digit"), "asked")).alias("asked"))
         visits.append(visit)
         wanted = visit.select("tree", "number", F.lit(True).alias("asked"))
-    way = starts.select("tree", F.lit(0).cast("long").alias("number"), "digest", "segments")
+    way = starts.select("tree", F.lit(0).cast("long").alias("number"), "digest", F.col("digest").alias("top"), "segments")
     for records, visit in zip(reversed(trees.records), reversed(visits), strict=True):
         record = records.select("digest", "children", "height").dropDuplicates(["digest"])
-        met = way.select("tree", "number", "digest", "segments").join(visit, ["tree", "number"]).join(record, "digest").withColumn(
+        met = way.select("tree", "number", "digest", "top", "segments").join(visit, ["tree", "number"]).join(record, "digest").withColumn(
             "floors", _floors(F.col("children"), F.col("height")))
         passed = F.transform("asked", lambda a: F.struct(
             a["digit"].alias("digit"), a["asked"].alias("asked"), F.get(F.col("children"), a["digit"]).alias("digest"),
             _beside(F.col("floors"), a["digit"], F.col("height")).alias("segment")))
-        way = met.select("tree", "number", "segments", F.explode(passed).alias("to")).select(
-            "tree", F.shiftleft("number", trees.levels).bitwiseOR(F.col("to.digit").cast("long")).alias("number"), "to.digest",
+        way = met.select("tree", "number", "top", "segments", F.explode(passed).alias("to")).select(
+            "tree", F.shiftleft("number", trees.levels).bitwiseOR(F.col("to.digit").cast("long")).alias("number"), "to.digest", "top",
             F.concat("segments", F.array("to.segment")).alias("segments"), "to.asked")
     return way
 
@@ -177,11 +177,10 @@ def check_rows(received: DataFrame, manifest: Manifest) -> DataFrame:
                              row_digest(manifest.fields).alias("claim"))
     placed = materialize(claims.join(firsts, (F.col("tree") == F.col("_tree")) & F.col("_key").eqNullSafe(F.col("key")), "left")
                          .select("tree", "number", F.struct(F.col("_key").alias("key"), "claim").alias("asked")))
-    proved = descend(manifest.trees, placed.where("number IS NOT NULL"), subroots).join(
-        subroots.select("tree", F.col("digest").alias("subroot")), "tree")
+    proved = descend(manifest.trees, placed.where("number IS NOT NULL"), subroots)
     # Segments run from the root down, and each of them from its lowest level up.
     proved = proved.withColumn("path", F.flatten(F.reverse("segments"))).select(
-        "asked.key", F.col("digest").alias("leaf"), "subroot", root.alias("root"), "path", fold("asked.claim", "path").alias("folded_root"))
+        "asked.key", F.col("digest").alias("leaf"), F.col("top").alias("subroot"), root.alias("root"), "path", fold("asked.claim", "path").alias("folded_root"))
     unknown = placed.where("number IS NULL").select("asked.key")
     return (proved.unionByName(unknown, allowMissingColumns=True)
             .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))))
