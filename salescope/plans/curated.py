@@ -7,6 +7,7 @@ well-keyed table; ``Curated`` memoises them so one job builds each once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -43,6 +44,7 @@ def _flag_known_small(df: DataFrame, ids: DataFrame, key: str, flag: str, small:
     return df.join(bounded(known, small), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+LINE_FLAWS = ["line_id", "order_id", "product_id", "order_qty", "rule"]
 LINE_RULE_ORDER = ("orphan_order", "unknown_product", "bad_quantity")
 
 
@@ -213,3 +215,13 @@ class Curated:
     @cached_property
     def cost_periods(self) -> DataFrame:
         return cost_history_clean(self.t.product_cost_history)
+
+
+def from_curated_tables(raw: Tables, tables: Mapping[str, DataFrame]) -> Curated:
+    """What reports read where the curated tables are stored, so that nothing is cleaned again."""
+    lines = tables["order_line_clean"]
+    judged = lines.withColumn("rule", F.lit(None).cast("string")).unionByName(tables["order_line_quarantine"], allowMissingColumns=True)
+    return Curated(
+        raw, orders=tables["order_current"], lines=lines, lines_judged=judged, reasons=tables["order_reason_clean"],
+        purchases=tables["purchase_current"], purchase_lines=tables["purchase_line_clean"],
+        products=tables["product_hierarchy"], cost_periods=tables["cost_history_clean"])

@@ -3,9 +3,10 @@
 Curated tables are written first and every report is then computed from the
 published copies, so each report reads a cleaned, deduplicated table instead
 of recomputing the cleaning (the written tables also cut the lineage). Each
-output is written with overwrite, and only afterwards recorded in a small
-manifest under the id of the run. A run that was stopped is taken up again and
-skips what it has recorded; once a run has ended, the next one rebuilds all.
+run writes a table to a folder of its own and only afterwards records it in the
+manifest, which names the newest complete folder of each table; so a stop
+leaves the tables of before readable. A run that was stopped is taken up again
+and skips what it has recorded; once a run has ended, the next one rebuilds all.
 """
 
 from __future__ import annotations
@@ -21,31 +22,32 @@ from pyspark.sql import functions as F
 
 from salescope.plans import approx, audit, customers, drivers, kpis, products, purchasing, rfm, subcategory
 from salescope.plans import curated as cur
-from salescope.plans.curated import Curated
+from salescope.plans.curated import LINE_FLAWS, Curated, from_curated_tables
 from salescope.session import work_dir
 from salescope.sources.tables import load_tables
 from salescope.streaming.upsert import source_tag
 
 CURATED: dict[str, Callable[[Curated], DataFrame]] = {
     "order_current": lambda c: c.orders,
-    "order_line_judged": lambda c: c.lines_judged,
+    "order_line_clean": lambda c: c.lines,
+    "order_line_quarantine": lambda c: c.lines_judged.where("rule IS NOT NULL").select(LINE_FLAWS),
     "order_reason_clean": lambda c: c.reasons,
     "purchase_current": lambda c: c.purchases,
     "purchase_line_clean": lambda c: c.purchase_lines,
     "product_hierarchy": lambda c: c.products,
     "cost_history_clean": lambda c: c.cost_periods,
     "order_history_versions": lambda c: cur.order_history_versions(c.t.order_header),
+    "order_header_quarantine": lambda c: cur.order_header_quarantine(c.orders, c.t.territory, c.t.is_small("territory")),
 }
 
 REPORTS: dict[str, Callable[[Curated], DataFrame]] = {
-    "order_header_quarantine": lambda c: cur.order_header_quarantine(c.orders, c.t.territory,
-                                                                    c.t.is_small("territory")),
     "revenue_growth": kpis.revenue_growth,
     "expense_growth": kpis.expense_growth,
     "profit_growth": kpis.profit_growth,
     "territory_revenue_growth": kpis.territory_revenue_growth,
     "quantity_growth": kpis.quantity_growth,
     "weekday_weekend_quantity": kpis.weekday_weekend_quantity,
+    "weekday_weekend_quantity_exact": kpis.weekday_weekend_quantity_exact,
     "cost_vs_budget": kpis.cost_vs_budget,
     "sales_reason_counts": kpis.sales_reason_counts,
     "monthly_revenue_growth": kpis.monthly_revenue_growth,
@@ -67,6 +69,8 @@ REPORTS: dict[str, Callable[[Curated], DataFrame]] = {
     "rfm_segments": rfm.rfm_segments,
     "rfm_segment_growth": rfm.rfm_segment_growth,
     "rfm_segment_customer_growth": rfm.rfm_segment_customer_growth,
+    "rfm_yearly_snapshot": rfm.rfm_yearly_snapshot,
+    "rfm_segment_transitions": rfm.rfm_segment_transitions,
     "customer_revenue_deciles": rfm.customer_revenue_deciles,
     "distinct_customers_yearly": customers.distinct_customers_yearly,
     "new_vs_returning_customers": customers.new_vs_returning_customers,
@@ -107,12 +111,22 @@ def _open_run(spark: SparkSession, out_dir: str) -> str:
     return run
 
 
+MANIFEST = "name string, path string, rows long, run string, at double"
+
+
 def _publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str, run: str) -> None:
-    path = os.path.join(out_dir, name)
+    path = os.path.join(out_dir, name, run)
     df.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path).count()
-    (spark.createDataFrame([(name, path, rows, run)], "name string, path string, rows long, run string")
-     .coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "_manifest", name)))
+    (spark.createDataFrame([(name, path, rows, run, time.time())], MANIFEST)
+     .coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "_manifest", f"{name}-{run}")))
+
+
+def published(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``name, path, rows`` of the newest complete version of each published table."""
+    manifest = spark.read.schema(MANIFEST).parquet(os.path.join(out_dir, "_manifest", "*"))
+    newest = manifest.groupBy("name").agg(F.max_by(F.struct("path", "rows"), "at").alias("newest"))
+    return newest.select("name", "newest.*")
 
 
 def refresh(spark: SparkSession, data_dir: str, out_dir: str,
@@ -121,24 +135,19 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str,
     reports = REPORTS if reports is None else reports
     tables = load_tables(spark, data_dir)
     run = _open_run(spark, out_dir)
-    done = {r["name"] for r in _recorded(spark, os.path.join(out_dir, "_manifest"), "name string, run string")
+    done = {r["name"] for r in _recorded(spark, os.path.join(out_dir, "_manifest"), MANIFEST)
             if r["run"] == run}
     raw = Curated(tables)
     for name, build in CURATED.items():
         if name not in done:
             _publish(spark, build(raw), out_dir, name, run)
-    published = {name: spark.read.parquet(os.path.join(out_dir, name)) for name in CURATED}
-    judged = published["order_line_judged"]
-    c = Curated(tables, orders=published["order_current"], lines_judged=judged,
-                lines=judged.where(F.col("rule").isNull()).drop("rule"),
-                reasons=published["order_reason_clean"], purchases=published["purchase_current"],
-                purchase_lines=published["purchase_line_clean"], products=published["product_hierarchy"],
-                cost_periods=published["cost_history_clean"])
+    tables_of_run = {name: spark.read.parquet(os.path.join(out_dir, name, run)) for name in CURATED}
+    c = from_curated_tables(tables, tables_of_run)
     for name, build in reports.items():
         if name not in done:
             _publish(spark, build(c), out_dir, name, run)
     _record_run(spark, out_dir, run, "finished")
-    return spark.read.parquet(os.path.join(out_dir, "_manifest", "*")).select("name", "path", "rows")
+    return published(spark, out_dir)
 
 
 def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salescope.plans import curated as cur
-from salescope.plans.curated import Curated
+from salescope.plans.curated import LINE_FLAWS, Curated, from_curated_tables
 from salescope.session import work_dir
 from salescope.sources.schemas import SCHEMAS
 from salescope.sources.tables import Tables, load_tables
@@ -41,7 +41,6 @@ PURCHASES = {"purchase_header": "purchase_id", "purchase_detail": "purchase_id"}
 CATALOGUES = ("product", "product_subcategory", "product_category", "product_cost_history", "sales_reason", "territory", "sales_quota")
 RAW = {**SALES, **PURCHASES, **dict.fromkeys(CATALOGUES)}
 
-LINE_FLAWS = ["line_id", "order_id", "product_id", "order_qty", "rule"]
 SALES_TABLES: dict[str, Callable[[Curated], DataFrame]] = {
     "order_current": lambda c: c.orders,
     "order_history_versions": lambda c: cur.order_history_versions(c.t.order_header),
@@ -167,13 +166,7 @@ class CuratedStore:
         """What reports read: the stored tables, with nothing left to clean."""
         raw = {name: self.raw(name).drop("delivery", "id_range") for name in RAW}
         raw |= {name: raw[name].distinct() for name in CATALOGUES}
-        lines, flawed = self.table("order_line_clean"), self.table("order_line_quarantine")
-        return Curated(
-            Tables(self.spark, **raw), orders=self.table("order_current"), lines=lines,
-            lines_judged=lines.withColumn("rule", F.lit(None).cast("string")).unionByName(flawed, allowMissingColumns=True),
-            reasons=self.table("order_reason_clean"), purchases=self.table("purchase_current"),
-            purchase_lines=self.table("purchase_line_clean"), products=self.table("product_hierarchy"),
-            cost_periods=self.table("cost_history_clean"))
+        return from_curated_tables(Tables(self.spark, **raw), {name: self.table(name) for name in TABLES})
 
     def row_counts(self) -> DataFrame:
         """``table_name, row_count`` of each curated table."""

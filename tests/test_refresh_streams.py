@@ -51,11 +51,18 @@ def test_refresh_publishes_new_figures_and_resumes_a_stopped_run(spark, sf0001,
         refresh.refresh(spark, source, out, {"revenue_growth": report, "profit_growth": stops})
     refresh.refresh(spark, source, out, {"revenue_growth": report, "profit_growth": kpis.profit_growth})
     assert built == ["revenue_growth"]  # the second call took up the stopped run
-    old = spark.read.parquet(f"{out}/revenue_growth").collect()
+
+    def revenue():
+        path = refresh.published(spark, out).where("name = 'revenue_growth'").first()["path"]
+        return spark.read.parquet(path).collect()
+    old = revenue()
     half = spark.read.parquet(f"{sf0001}/order_header.parquet").where("order_id % 2 = 0")
     half.write.mode("overwrite").parquet(f"{source}/order_header.parquet")
-    refresh.refresh(spark, source, out, {"revenue_growth": report})
-    assert spark.read.parquet(f"{out}/revenue_growth").collect() != old
+    with pytest.raises(RuntimeError):
+        refresh.refresh(spark, source, out, {"profit_growth": stops})
+    assert revenue() == old  # a stop leaves the tables of before
+    names = {r["name"] for r in refresh.refresh(spark, source, out, {"revenue_growth": report}).collect()}
+    assert revenue() != old and names == {*refresh.CURATED, "revenue_growth", "profit_growth"}
 
 
 def test_late_revision_extends_the_cutoffs(spark, sf0001):
