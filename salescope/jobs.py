@@ -11,7 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import curated as cur
-from salescope.plans import approx, audit, customers, drivers, kpis, models, products, purchasing, recommendations, refresh, rfm, star, store, subcategory
+from salescope.plans import (
+    approx,
+    audit,
+    customers,
+    drivers,
+    kpis,
+    models,
+    products,
+    purchasing,
+    reach,
+    recommendations,
+    refresh,
+    rfm,
+    star,
+    store,
+    subcategory,
+    tree,
+)
 from salescope.streaming import daily, upsert
 from salescope.plans.curated import Curated
 from salescope.sources.tables import load_tables
@@ -375,3 +392,11 @@ def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.product_recommendations(curated(spark, data_dir))
+
+
+def category_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tree.category_tree_revenue(curated(spark, data_dir))
+
+
+def customer_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reach.customer_reach_rollup(curated(spark, data_dir))

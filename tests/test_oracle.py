@@ -3,7 +3,7 @@
 import pytest
 
 from salescope import jobs
-from salescope.plans import curated_sql, drivers_sql, kpis_sql, reports_sql, rfm_sql, star_sql, subcategory_sql
+from salescope.plans import curated_sql, drivers_sql, kpis_sql, reports_sql, rfm_sql, star_sql, subcategory_sql, tree_sql
 from tests.compare import assert_same_rows, duck_connection
 
 CASES = {
@@ -73,6 +73,7 @@ CASES = {
     "reason_revenue": reports_sql.REASON_REVENUE_SQL,
     "reason_pair_counts": reports_sql.REASON_PAIR_COUNTS_SQL,
     "basket_pair_affinity": reports_sql.BASKET_PAIR_AFFINITY_SQL,
+    "category_tree_revenue": tree_sql.CATEGORY_TREE_REVENUE_SQL,
     "sales_star_schema": star_sql.SALES_FACTS_SQL,
     "product_recommendations": star_sql.PRODUCT_RECOMMENDATIONS_SQL,
 }
