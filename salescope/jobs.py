@@ -29,7 +29,7 @@ from salescope.plans import (
     subcategory,
     tree,
 )
-from salescope.streaming import daily, upsert
+from salescope.streaming import daily, segments, upsert
 from salescope.plans.curated import Curated
 from salescope.sources.tables import load_tables
 
@@ -400,3 +400,7 @@ def category_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.customer_reach_rollup(curated(spark, data_dir))
+
+
+def rfm_segments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.rfm_segments_stream(spark, data_dir)

@@ -41,7 +41,8 @@ PURCHASES = {"purchase_header": "purchase_id", "purchase_detail": "purchase_id"}
 CATALOGUES = ("product", "product_subcategory", "product_category", "product_cost_history", "sales_reason", "territory", "sales_quota")
 RAW = {**SALES, **PURCHASES, **dict.fromkeys(CATALOGUES)}
 
-SALES_TABLES: dict[str, Callable[[Curated], DataFrame]] = {
+Builds = Mapping[str, Callable[[Curated], DataFrame]]
+SALES_TABLES: Builds = {
     "order_current": lambda c: c.orders,
     "order_history_versions": lambda c: cur.order_history_versions(c.t.order_header),
     "order_header_quarantine": lambda c: cur.order_header_quarantine(c.orders, c.t.territory, c.t.is_small("territory")),
@@ -49,15 +50,20 @@ SALES_TABLES: dict[str, Callable[[Curated], DataFrame]] = {
     "order_line_quarantine": lambda c: c.lines_judged.where("rule IS NOT NULL").select(LINE_FLAWS),
     "order_reason_clean": lambda c: c.reasons,
 }
-PURCHASE_TABLES: dict[str, Callable[[Curated], DataFrame]] = {
+PURCHASE_TABLES: Builds = {
     "purchase_current": lambda c: c.purchases,
     "purchase_line_clean": lambda c: c.purchase_lines,
 }
-CATALOGUE_TABLES: dict[str, Callable[[Curated], DataFrame]] = {
+CATALOGUE_TABLES: Builds = {
     "product_hierarchy": lambda c: c.products,
     "cost_history_clean": lambda c: c.cost_periods,
 }
 TABLES = (*SALES_TABLES, *PURCHASE_TABLES, *CATALOGUE_TABLES)
+# Rows of these tables change when a catalogue brings the id that they name.
+WAITING = (
+    ("order_line_quarantine", "product_id", "product"), ("order_reason_clean", "reason_id", "sales_reason"),
+    ("order_current", "territory_id", "territory"), ("purchase_line_clean", "product_id", "product"),
+)
 
 
 def _range_of(key: str | None):
@@ -65,16 +71,22 @@ def _range_of(key: str | None):
 
 
 class CuratedStore:
-    """The curated tables of one catalog database, whose files lie under ``location``."""
+    """The curated tables of one catalog database, whose files lie under ``location``.
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    ``sales``, ``purchases`` and ``catalogues`` name the tables to keep and how each is built; rows of the first two
+    need the column ``order_id`` or ``purchase_id``, which tells their range.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str, sales: Builds = SALES_TABLES,
+                 purchases: Builds = PURCHASE_TABLES, catalogues: Builds = CATALOGUE_TABLES):
         self.spark, self.database, self.location = spark, database, location
+        self.sales, self.purchases, self.catalogues = sales, purchases, catalogues
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         self._table("deliveries", "delivery string, state string, at timestamp", [])
         for name, schema in ((name, SCHEMAS[name]) for name in RAW):
             self._table(f"raw_{name}", self._ddl(schema) + ", delivery string, id_range long", ["delivery", "id_range"])
         empty = Curated(Tables(spark, **{name: spark.createDataFrame([], SCHEMAS[name]) for name in RAW}))
-        for name, build in {**SALES_TABLES, **PURCHASE_TABLES, **CATALOGUE_TABLES}.items():
+        for name, build in {**sales, **purchases, **catalogues}.items():
             schema = build(empty).schema
             self._table(f"{name}_ranges", self._ddl(schema) + ", is_row boolean, id_range long", ["id_range"])
             columns = ", ".join(f"`{field.name}`" for field in schema)
@@ -138,25 +150,19 @@ class CuratedStore:
             brought = self.raw(catalogue).groupBy(key).agg(F.every(own).alias("new")).where("new").select(key)
             return self.table(table).where("is_row").join(brought, key, "left_semi").select("id_range")
 
-        groups = (
-            (SALES, SALES_TABLES, [
-                waiting("order_line_quarantine_ranges", "product_id", "product"),
-                waiting("order_reason_clean_ranges", "reason_id", "sales_reason"),
-                waiting("order_current_ranges", "territory_id", "territory")]),
-            (PURCHASES, PURCHASE_TABLES, [waiting("purchase_line_clean_ranges", "product_id", "product")]),
-        )
-        for sources, builds, waits in groups:
-            touched = [self.raw(name).where(own).select("id_range") for name in sources] + waits
+        for sources, builds in ((SALES, self.sales), (PURCHASES, self.purchases)):
+            touched = [self.raw(name).where(own).select("id_range") for name in sources]
+            touched += [waiting(f"{name}_ranges", key, catalogue) for name, key, catalogue in WAITING if name in builds]
             # One number for every four million ids.
             ranges = [r[0] for r in reduce(DataFrame.unionByName, touched).distinct().collect()]
-            if ranges:
+            if ranges and builds:
                 within = F.col("id_range").isin(ranges)
                 frames = {name: self.raw(name).where(within).drop("delivery", "id_range") for name in sources}
                 self._rebuild(Curated(Tables(self.spark, **catalogues, **frames)), builds, next(iter(sources.values())), ranges)
-        if any(self.raw(name).where(own).limit(1).count() for name in CATALOGUES):
-            self._rebuild(Curated(Tables(self.spark, **catalogues)), CATALOGUE_TABLES, None, [0])
+        if self.catalogues and any(self.raw(name).where(own).limit(1).count() for name in CATALOGUES):
+            self._rebuild(Curated(Tables(self.spark, **catalogues)), self.catalogues, None, [0])
 
-    def _rebuild(self, c: Curated, builds: Mapping[str, Callable[[Curated], DataFrame]], key: str | None, ranges: list[int]) -> None:
+    def _rebuild(self, c: Curated, builds: Builds, key: str | None, ranges: list[int]) -> None:
         markers = self.spark.createDataFrame([(r, False) for r in ranges], "id_range long, is_row boolean")
         for name, build in builds.items():
             rows = build(c).withColumns({"id_range": F.coalesce(_range_of(key), F.lit(-1)), "is_row": F.lit(True)})

@@ -1,6 +1,7 @@
 """Streams over order files split and shuffled, stopped and restarted, against the batch tables."""
 
 import os
+from decimal import Decimal
 import shutil
 import tempfile
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope import jobs
-from salescope.streaming import daily, upsert
+from salescope.streaming import daily, segments, upsert
 from tests.compare import assert_same_rows
 
 
@@ -90,5 +91,30 @@ def test_watermarked_feed_emits_each_day_once(spark, sf0001, scratch):
     deliver(files, inbox, "order_header")
     daily.start_watermarked_daily(spark, inbox, table, ckpt, lateness="7 days", table="order_header", max_files=1)
     got = daily.read_watermarked_daily(spark, table)
-    assert got.count() == got.select("order_day").distinct().count()
+    # As written, before the reader drops repeated days.
+    emitted = spark.read.parquet(f"{table}/days/batch-*")
+    assert emitted.count() == emitted.select("order_day").distinct().count() == got.count() > 0
     assert got.where(F.col("orders") <= 0).count() == 0
+
+
+def test_customer_segments_follow_revisions_and_restarts(spark, sf0001, scratch):
+    files = split_files(spark, os.path.join(sf0001, "order_header.parquet"), scratch, 3, "order_header")
+    inbox = os.path.join(scratch, "inbox")
+    store = segments.segment_store(spark, "segments_test", os.path.join(scratch, "store"))
+    for part in (files[2:], files[:2]):
+        deliver(part, inbox, "order_header")
+        segments.start_segments(spark, inbox, store, os.path.join(scratch, "ckpt"), table="order_header", max_files=2)
+    same_table(segments.current_segments(store), jobs.rfm_segments(spark, sf0001))
+
+
+def test_revision_moves_an_order_to_another_customer(spark, sf0001, scratch):
+    header = spark.read.parquet(os.path.join(sf0001, "order_header.parquet")).limit(1)
+    old = header.first().asDict() | {"revision_number": 1, "customer_id": 1}
+    store = segments.segment_store(spark, "segments_moved", os.path.join(scratch, "store"))
+
+    def deliver_version(name, **changes):
+        store.add(name, {"order_header": spark.createDataFrame([old | changes], header.schema)})
+        return [(r.customer_id, r.revenue) for r in segments.customer_metrics(store.table("customer_totals"), "2014-06-30").collect()]
+    assert deliver_version("first", subtotal=Decimal(10)) == [(1, 10)]
+    assert deliver_version("second", revision_number=3, customer_id=2, subtotal=Decimal(4)) == [(2, 4)]
+    assert deliver_version("late", revision_number=2, customer_id=3) == [(2, 4)]
