@@ -20,6 +20,7 @@ loses its last row is replaced too.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -66,6 +67,10 @@ WAITING = (
 )
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _range_of(key: str | None):
     return F.shiftright(F.col(key), RANGE_BITS) if key else F.lit(0).cast("long")
 
@@ -137,6 +142,21 @@ class CuratedStore:
             self._apply(row["delivery"])
             self._note(row["delivery"], "finished")
 
+    def compact(self) -> None:
+        """Merge the raw rows of all deliveries into one part per range, so that reads don't slow down with their number.
+
+        The rows are written before the old parts leave the catalog; a stop in between leaves some rows twice, which
+        the cleaning takes for repeats. Files stay where they are.
+        """
+        self.resume()
+        merged = f"merged {uuid.uuid4().hex}"
+        for name in RAW:
+            old = self.raw(name).select("delivery", "id_range").distinct().collect()
+            if len({part["delivery"] for part in old}) > 1:
+                self._replace(f"raw_{name}", self.raw(name).drop("delivery").distinct().withColumn("delivery", F.lit(merged)))
+                parts = ", ".join(f"PARTITION (delivery = {_quoted(d)}, id_range = {r})" for d, r in old)
+                self.spark.sql(f"ALTER TABLE {self.name('raw_' + name)} DROP {parts}")
+
     def raw(self, name: str) -> DataFrame:
         """All raw rows of a table so far; repeats across deliveries are left to the cleaning."""
         return self.table(f"raw_{name}")

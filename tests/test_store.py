@@ -38,7 +38,11 @@ def parts(spark, sf0001):
 def test_deliveries_in_any_order_and_twice(spark, sf0001, parts, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "RANGE_BITS", 12)
     kept = new_store(spark, tmp_path)
-    for name, number in (("c", 2), ("a", 0), ("b", 1), ("again", 2)):
+    kept.add("the c's", parts[2])
+    kept.add("a", parts[0])
+    kept.compact()
+    assert kept.raw("order_header").select("delivery").distinct().count() == 1
+    for name, number in (("b", 1), ("again", 2)):
         kept.add(name, parts[number])
     assert_same_tables(spark, kept, sf0001)
 
