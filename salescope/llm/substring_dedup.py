@@ -39,7 +39,7 @@ LENGTH = 400
 PERIOD = 133
 COVER = (1, 10, 11, 13, 27, 31, 68, 75, 83, 110, 115, 121)
 # Text bytes whose names one group sorts, and the longest stretch of a text that is named at once.
-GROUP_BYTES = 64_000_000
+GROUP_BYTES = 32_000_000
 STRETCH_BYTES = 1 << 20
 KEY_BYTES = 16
 # Names that a task gathers before it deals them out.
