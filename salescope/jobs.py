@@ -16,6 +16,7 @@ from salescope.plans import (
     audit,
     customers,
     drivers,
+    fulfilment,
     kpis,
     models,
     products,
@@ -24,6 +25,7 @@ from salescope.plans import (
     recommendations,
     refresh,
     rfm,
+    scorecard,
     star,
     store,
     subcategory,
@@ -360,6 +362,22 @@ def revenue_expense_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return drivers.revenue_expense_by_category(curated(spark, data_dir))
 
 
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfilment.open_order_backlog(curated(spark, data_dir))
+
+
+def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfilment.fifo_cost_of_sales(curated(spark, data_dir))
+
+
+def comparable_days_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.comparable_days_scorecard(curated(spark, data_dir))
+
+
+def segment_product_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.segment_product_preferences(curated(spark, data_dir))
+
+
 # Streams and the publishing run (these start work when called)
 
 def order_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 ``percent_rank()`` window that the distributed cut-value method replaces."""
 
 from salescope.operators.segments import SEGMENT_RULES
-from salescope.plans.sql_text import CURRENT_ORDERS, growth_query
+from salescope.plans.sql_text import CLEAN_LINES, CURRENT_ORDERS, HIERARCHY, growth_query
 
 _SEGMENT_CASE = "CASE " + " ".join(f"WHEN code LIKE '{p}' THEN '{name}'" for p, name in SEGMENT_RULES) + " END"
 
@@ -84,3 +84,18 @@ SELECT customer_id, CAST(revenue AS DECIMAL(29,4)) AS revenue,
        CAST(CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, (below * 10 + n - 2) // (n - 1)) END AS INTEGER) AS decile,
        CAST(revenue AS DOUBLE) / CAST(NULLIF(tot, 0) AS DOUBLE) AS revenue_share
 FROM r"""
+
+SEGMENT_PRODUCT_PREFERENCES_SQL = f"""WITH {CURRENT_ORDERS}, {CLEAN_LINES}, {HIERARCHY}, {_SEGMENTED},
+b AS (
+  SELECT segment, customer_id, category, subcategory, line_total
+  FROM cl JOIN oc USING (order_id) JOIN ph USING (product_id) LEFT JOIN seg USING (customer_id)
+),
+cells AS (
+  SELECT segment, category, subcategory, count(DISTINCT customer_id) AS customers, sum(line_total) AS line_revenue
+  FROM b GROUP BY ALL
+)
+SELECT segment, category, subcategory, customers, line_revenue,
+       CAST(line_revenue AS DOUBLE) / nullif(sum(line_revenue) OVER (PARTITION BY segment), 0) AS revenue_share,
+       revenue_share * (sum(line_revenue) OVER ())
+         / nullif(sum(line_revenue) OVER (PARTITION BY category, subcategory), 0) AS preference
+FROM cells QUALIFY segment IS NOT NULL"""

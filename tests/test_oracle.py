@@ -3,7 +3,18 @@
 import pytest
 
 from salescope import jobs
-from salescope.plans import curated_sql, drivers_sql, kpis_sql, reports_sql, rfm_sql, star_sql, subcategory_sql, tree_sql
+from salescope.plans import (
+    curated_sql,
+    drivers_sql,
+    fulfilment_sql,
+    kpis_sql,
+    reports_sql,
+    rfm_sql,
+    scorecard_sql,
+    star_sql,
+    subcategory_sql,
+    tree_sql,
+)
 from tests.compare import assert_same_rows, duck_connection
 
 CASES = {
@@ -76,6 +87,10 @@ CASES = {
     "category_tree_revenue": tree_sql.CATEGORY_TREE_REVENUE_SQL,
     "sales_star_schema": star_sql.SALES_FACTS_SQL,
     "product_recommendations": star_sql.PRODUCT_RECOMMENDATIONS_SQL,
+    "open_order_backlog": fulfilment_sql.OPEN_ORDER_BACKLOG_SQL,
+    "fifo_cost_of_sales": fulfilment_sql.FIFO_COST_OF_SALES_SQL,
+    "comparable_days_scorecard": scorecard_sql.COMPARABLE_DAYS_SCORECARD_SQL,
+    "segment_product_preferences": rfm_sql.SEGMENT_PRODUCT_PREFERENCES_SQL,
 }
 
 
