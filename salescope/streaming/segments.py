@@ -1,12 +1,8 @@
 """Customer scores and segments kept up to date as order rows stream in.
 
-Each micro-batch is a delivery to a store that keeps raw order rows and, for
-every range of order ids, what each customer spent and ordered in it. A
-delivery builds only the ranges of its orders anew, so a revision takes back
-what the older version gave, wherever that was counted. Scores compare
-customers with each other and are found from these totals, without the orders.
-
-A batch that Spark replays after a stop replaces its own rows in the store.
+Each micro-batch is a delivery to a store that keeps what each customer spent
+and ordered. Scores compare customers with each other and are found from these
+totals, without the orders.
 """
 
 from __future__ import annotations
@@ -15,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from salescope.operators.segments import CODE_ORDERS, rfm_scores, segment_by_rules
 from salescope.plans import store as curated_store
@@ -23,8 +18,8 @@ from salescope.plans.curated import Curated
 from salescope.plans.rfm import DEFAULT_AS_OF, SEGMENT_COLS
 from salescope.plans.store import CuratedStore
 from salescope.session import materialize, work_dir
-from salescope.sources.schemas import ORDER_HEADER
-from salescope.streaming.upsert import _run, source_tag, stream_folder
+from salescope.streaming.deliveries import start_deliveries
+from salescope.streaming.upsert import source_tag
 
 
 def customer_totals(c: Curated) -> DataFrame:
@@ -55,20 +50,9 @@ def current_segments(store: CuratedStore, as_of: str | dt.date = DEFAULT_AS_OF,
     return segment_by_rules(scored, CODE_ORDERS[code_order]).where("segment IS NOT NULL").select(*SEGMENT_COLS)
 
 
-def start_segments(spark: SparkSession, source: str, store: CuratedStore, checkpoint: str, table: str | None = None,
-                   max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) the stream that delivers order files to ``store``."""
-    rows = stream_folder(spark, source, ORDER_HEADER, table, max_files)
-
-    def deliver(batch: DataFrame, number: int) -> None:
-        store.add(f"batch {number}", {"order_header": batch})
-
-    return _run(rows.writeStream.foreachBatch(deliver), checkpoint, available_now)
-
-
 def rfm_segments_stream(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Stream the order files of ``data_dir`` into its store of customer totals; returns the segments."""
     tag = source_tag(data_dir)
     store = segment_store(spark, f"segments_{tag}", work_dir(spark, "segments", tag, "tables"))
-    start_segments(spark, data_dir, store, work_dir(spark, "segments", tag, "checkpoint"), table="order_header")
+    start_deliveries(spark, data_dir, store, work_dir(spark, "segments", tag, "checkpoint"), table="order_header")
     return current_segments(store, as_of)

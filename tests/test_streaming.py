@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope import jobs
-from salescope.streaming import daily, segments, upsert
+from salescope.streaming import daily, deliveries, segments, upsert
 from tests.compare import assert_same_rows
 
 
@@ -27,9 +27,8 @@ def scratch():
 
 def split_files(spark, src_table, out_dir, parts, prefix):
     """Write the rows of one table as ``parts`` files of random rows, in no particular order."""
-    df = spark.read.parquet(src_table).withColumn("_part", (F.rand(11) * parts).cast("int"))
     staging = os.path.join(out_dir, "_staging")
-    df.repartition(parts, "_part").drop("_part").write.parquet(staging)
+    spark.read.parquet(src_table).repartition(parts, F.rand(11)).write.parquet(staging)
     files = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
     return [os.path.join(staging, f) for f in files]
 
@@ -40,7 +39,8 @@ def deliver(files, inbox, prefix):
         shutil.copy(f, os.path.join(inbox, f"{prefix}-{os.path.basename(f)}"))
 
 
-def test_order_upsert_restart_and_replay(spark, sf0001, scratch):
+def test_order_upsert_restart_and_replay(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "MERGE_EVERY", 2)
     files = split_files(spark, os.path.join(sf0001, "order_header.parquet"), scratch, 6, "order_header")
     inbox, table, ckpt = (os.path.join(scratch, x) for x in ("inbox", "table", "ckpt"))
     # First delivery: the later half of the files arrives first.
@@ -59,6 +59,9 @@ def test_order_upsert_restart_and_replay(spark, sf0001, scratch):
     got = upsert.read_current_orders(spark, table)
     expected = jobs.order_current(spark, sf0001)
     same_table(got, expected)
+    # Batches 0 to 3 are merged, so only later ones are read beside the merged rows.
+    folders = {os.path.basename(os.path.dirname(f)) for f in got.inputFiles()}
+    assert len(folders) <= 2 < len(os.listdir(os.path.join(table, "changes")))
 
 
 def test_purchase_upsert_matches_batch(spark, sf0001, scratch):
@@ -71,14 +74,15 @@ def test_purchase_upsert_matches_batch(spark, sf0001, scratch):
     same_table(got, expected)
 
 
-def test_daily_revenue_stream_moves_revisions(spark, sf0001, scratch):
+def test_daily_revenue_stream_moves_revisions(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(deliveries, "MERGE_EVERY", 3)
     files = split_files(spark, os.path.join(sf0001, "order_header.parquet"), scratch, 5, "order_header")
-    inbox, table, ckpt = (os.path.join(scratch, x) for x in ("inbox", "table", "ckpt"))
-    deliver(files[2:], inbox, "order_header")
-    daily.start_daily_revenue(spark, inbox, table, ckpt, table="order_header", max_files=1)
-    deliver(files[:2], inbox, "order_header")
-    daily.start_daily_revenue(spark, inbox, table, ckpt, table="order_header", max_files=1)
-    got = daily.read_daily_revenue(spark, table)
+    inbox, ckpt = (os.path.join(scratch, x) for x in ("inbox", "ckpt"))
+    store = daily.daily_store(spark, "daily_test", os.path.join(scratch, "store"))
+    for part in (files[2:], files[:2]):
+        deliver(part, inbox, "order_header")
+        deliveries.start_deliveries(spark, inbox, store, ckpt, table="order_header", max_files=1)
+    got = daily.read_daily_revenue(store)
     c = jobs.curated(spark, sf0001)
     expected = c.orders.groupBy(F.to_date("order_date").alias("order_day")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_due").cast("decimal(29,4)").alias("revenue"))
@@ -103,7 +107,7 @@ def test_customer_segments_follow_revisions_and_restarts(spark, sf0001, scratch)
     store = segments.segment_store(spark, "segments_test", os.path.join(scratch, "store"))
     for part in (files[2:], files[:2]):
         deliver(part, inbox, "order_header")
-        segments.start_segments(spark, inbox, store, os.path.join(scratch, "ckpt"), table="order_header", max_files=2)
+        deliveries.start_deliveries(spark, inbox, store, os.path.join(scratch, "ckpt"), table="order_header", max_files=2)
     same_table(segments.current_segments(store), jobs.rfm_segments(spark, sf0001))
 
 
