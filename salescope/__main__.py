@@ -41,7 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     unknown = sorted(set(wanted) - set(known))
     if unknown:
         parser.error(f"unknown reports: {', '.join(unknown)}")
-    spark = build_session("salescope-publish")
+    # The reports of one call, and later calls on unchanged files, clean the raw tables once.
+    spark = build_session("salescope-publish", **{jobs.SHARE_TABLES: "true"})
     for name in wanted:
         out = publish(getattr(jobs, name)(spark, args.data_dir), os.path.join(args.out_dir, name), args.format)
         print(f"{name}\t{out}")

@@ -26,6 +26,7 @@ from salescope.plans import (
     refresh,
     rfm,
     scorecard,
+    shared,
     star,
     store,
     subcategory,
@@ -36,7 +37,13 @@ from salescope.plans.curated import Curated
 from salescope.sources.tables import load_tables
 
 
+SHARE_TABLES = "salescope.shareTables"
+
+
 def curated(spark: SparkSession, data_dir: str) -> Curated:
+    """The curated tables of a folder; stored for later reports where the session sets ``salescope.shareTables``."""
+    if spark.conf.get(SHARE_TABLES, "false") == "true":
+        return shared.shared_curated(spark, data_dir)
     return Curated(load_tables(spark, data_dir))
 
 
