@@ -104,7 +104,9 @@ def fingerprint_links(points: DataFrame) -> DataFrame:
 
 def _grouped(marked: DataFrame) -> DataFrame:
     """Each distinct fingerprint with the root of its group: ``fp, root``."""
-    points = materialize(marked.select("fp").distinct())
+    # Few bytes, but each one becomes over a hundred rows: all tasks take part.
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = materialize(marked.select("fp").distinct().repartition(tasks, "fp"))
     roots = connected_components(fingerprint_links(points)).withColumnRenamed("node", "fp")
     return points.join(roots, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"))
 
