@@ -45,7 +45,7 @@ RAW = {**SALES, **PURCHASES, **dict.fromkeys(CATALOGUES)}
 Builds = Mapping[str, Callable[[Curated], DataFrame]]
 SALES_TABLES: Builds = {
     "order_current": lambda c: c.orders,
-    "order_history_versions": lambda c: cur.order_history_versions(c.t.order_header),
+    "order_history_versions": lambda c: cur.order_history_versions(c.t.order_header, c.order_tasks),
     "order_header_quarantine": lambda c: cur.order_header_quarantine(c.orders, c.t.territory, c.t.is_small("territory")),
     "order_line_clean": lambda c: c.lines,
     "order_line_quarantine": lambda c: c.lines_judged.where("rule IS NOT NULL").select(LINE_FLAWS),
