@@ -11,6 +11,7 @@ from salescope.sources import tables
 REPORTS = [
     "subcategory_revenue_growth",
     "subcategory_revenue_per_order",
+    "other_revenue_growth",
 ]
 
 
