@@ -12,6 +12,7 @@ REPORTS = [
     "subcategory_revenue_growth",
     "subcategory_revenue_per_order",
     "other_revenue_growth",
+    "focus_revenue_growth",
 ]
 
 
