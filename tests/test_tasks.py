@@ -13,6 +13,7 @@ REPORTS = [
     "subcategory_revenue_per_order",
     "other_revenue_growth",
     "focus_revenue_growth",
+    "quantity_growth",
 ]
 
 
