@@ -14,6 +14,7 @@ REPORTS = [
     "other_revenue_growth",
     "focus_revenue_growth",
     "quantity_growth",
+    "weekday_weekend_quantity",
 ]
 
 
