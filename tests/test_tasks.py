@@ -15,6 +15,7 @@ REPORTS = [
     "focus_revenue_growth",
     "quantity_growth",
     "weekday_weekend_quantity",
+    "weekday_weekend_quantity_exact",
 ]
 
 
