@@ -16,6 +16,7 @@ REPORTS = [
     "quantity_growth",
     "weekday_weekend_quantity",
     "weekday_weekend_quantity_exact",
+    "comparable_days_scorecard",
 ]
 
 
