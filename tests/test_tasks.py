@@ -17,6 +17,7 @@ REPORTS = [
     "weekday_weekend_quantity",
     "weekday_weekend_quantity_exact",
     "comparable_days_scorecard",
+    "product_sales_lifecycle",
 ]
 
 
