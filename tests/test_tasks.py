@@ -18,6 +18,7 @@ REPORTS = [
     "weekday_weekend_quantity_exact",
     "comparable_days_scorecard",
     "product_sales_lifecycle",
+    "revenue_expense_by_category",
 ]
 
 
