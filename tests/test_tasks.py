@@ -19,6 +19,7 @@ REPORTS = [
     "comparable_days_scorecard",
     "product_sales_lifecycle",
     "revenue_expense_by_category",
+    "discount_cost",
 ]
 
 
