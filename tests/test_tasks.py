@@ -20,6 +20,7 @@ REPORTS = [
     "product_sales_lifecycle",
     "revenue_expense_by_category",
     "discount_cost",
+    "segment_product_preferences",
 ]
 
 
