@@ -21,6 +21,7 @@ REPORTS = [
     "revenue_expense_by_category",
     "discount_cost",
     "segment_product_preferences",
+    "order_subtotal_reconciliation",
 ]
 
 
