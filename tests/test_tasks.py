@@ -22,6 +22,7 @@ REPORTS = [
     "discount_cost",
     "segment_product_preferences",
     "order_subtotal_reconciliation",
+    "order_line_quarantine",
 ]
 
 
