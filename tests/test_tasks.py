@@ -23,6 +23,7 @@ REPORTS = [
     "segment_product_preferences",
     "order_subtotal_reconciliation",
     "order_line_quarantine",
+    "late_arrival_restatement",
 ]
 
 
