@@ -24,6 +24,7 @@ REPORTS = [
     "order_subtotal_reconciliation",
     "order_line_quarantine",
     "late_arrival_restatement",
+    "revenue_change_drivers",
 ]
 
 
