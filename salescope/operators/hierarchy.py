@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.operators.lookup import bounded
 from salescope.session import materialize
 
 ROOT_TYPE, ROOT_ID = "all", 0
@@ -49,11 +50,13 @@ def tree_total(orders: DataFrame, lines: DataFrame, nodes: DataFrame, line_type:
     ``order_id, line_total`` and ``line_id``, the id of a node of ``line_type``.
     ``revenue`` adds an order's total once for each line, ``line_revenue`` the
     lines themselves. Lines are merged per order and node before they meet the
-    orders.
+    orders; the nodes above a leaf are one row, so that a catalogue fits into
+    every task and lines stay with their orders.
     """
-    places = ancestors(nodes).where(F.col("leaf_type") == line_type).select(F.col("leaf_id").alias(line_id), *NODE, "depth")
+    places = materialize(ancestors(nodes).where(F.col("leaf_type") == line_type).groupBy(F.col("leaf_id").alias(line_id))
+                         .agg(F.collect_list(F.struct(*NODE, "depth")).alias("_places")))
     per_order = (lines.groupBy("order_id", line_id).agg(F.count("*").alias("_lines"), F.sum("line_total").alias("_amount"))
-                 .join(places, line_id).groupBy("order_id", *NODE, "depth").agg(F.sum("_lines").alias("_lines"), F.sum("_amount").alias("_amount")))
+                 .join(bounded(places), line_id).select("order_id", "_lines", "_amount", F.inline("_places")).groupBy("order_id", *NODE, "depth").agg(F.sum("_lines").alias("_lines"), F.sum("_amount").alias("_amount")))
     due = orders.select("order_id", F.year("order_date").alias("year"), "total_due")
     credit = (F.col("total_due") * F.col("_lines")).cast("decimal(29,4)")
     return per_order.join(due, "order_id").groupBy("year", *NODE, "depth").agg(

@@ -12,6 +12,7 @@ REPORTS = [
     "subcategory_revenue_growth",
     "subcategory_revenue_per_order",
     "other_revenue_growth",
+    "category_tree_revenue",
     "focus_revenue_growth",
     "quantity_growth",
     "weekday_weekend_quantity",
