@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
+from salescope import jobs
 from salescope.__main__ import main, report_names
 from salescope.sources.sinks import publish
 
@@ -38,7 +39,10 @@ def test_partitioned_csv_has_header_and_all_rows(spark):
 def test_runner_publishes_named_reports(spark, sf0001):
     assert {"revenue_growth", "rfm_segments", "order_current"} <= set(report_names())
     out_dir = tempfile.mkdtemp(prefix="publish-")
-    main([sf0001, out_dir, "revenue_growth", "sales_reason_counts"])
+    try:
+        main([sf0001, out_dir, "revenue_growth", "sales_reason_counts"])
+    finally:
+        spark.conf.unset(jobs.SHARE_TABLES)  # the runner sets it in the session that all tests use
     assert sorted(n for n in os.listdir(out_dir) if not n.startswith(".")) == ["revenue_growth", "sales_reason_counts"]
     years = pq.read_table(os.path.join(out_dir, "revenue_growth")).column("year").to_pylist()
     assert sorted(years) == [2011, 2012, 2013, 2014]
