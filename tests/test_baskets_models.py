@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,20 @@ def test_forecast_and_clusters_shapes(spark, sf001):
     assert km.count() == known.count()
     clv = models.customer_lifetime_value(c)
     assert clv.where(F.col("expected_revenue_next_year") < 0).count() == 0
+
+
+def test_fp_growth_reads_only_products_of_frequent_pairs(spark, monkeypatch):
+    """Made-up baskets: three products bought together, one often bought alone, one rare."""
+    read = []
+
+    class Growth(approx.FPGrowth):
+        def fit(self, baskets):
+            read.extend(tuple(r["items"]) for r in baskets.collect())
+            return super().fit(baskets)
+    monkeypatch.setattr(approx, "FPGrowth", Growth)
+    bought = [[1, 2, 3]] * 4 + [[1, 2, 3, 4, 5]] + [[4]] * 4 + [[1, 4]]
+    lines = spark.createDataFrame([(i, p) for i, items in enumerate(bought) for p in items], "order_id long, product_id long")
+    c = SimpleNamespace(lines=lines, orders=lines.select("order_id").distinct())
+    got = {tuple(r["items"]): r["orders"] for r in approx.frequent_itemsets(c, 0.3).collect()}
+    assert got == {(1,): 6, (2,): 5, (3,): 5, (4,): 6, (1, 2): 5, (1, 3): 5, (2, 3): 5, (1, 2, 3): 5}
+    assert read == [(1, 2, 3)] * 5
