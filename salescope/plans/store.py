@@ -131,7 +131,8 @@ class CuratedStore:
         """Add a delivery: raw tables by name, any of ``RAW``. Adding it again under its name replaces its rows."""
         self._note(delivery, "started")
         for name, rows in tables.items():
-            self._replace(f"raw_{name}", rows.select(*SCHEMAS[name].names).distinct()
+            # Repeats are left to the cleaning.
+            self._replace(f"raw_{name}", rows.select(*SCHEMAS[name].names)
                           .withColumns({"delivery": F.lit(delivery), "id_range": F.coalesce(_range_of(RAW[name]), F.lit(-1))}))
         self.resume()
 
@@ -187,6 +188,10 @@ class CuratedStore:
         for name, build in builds.items():
             rows = build(c).withColumns({"id_range": F.coalesce(_range_of(key), F.lit(-1)), "is_row": F.lit(True)})
             self._replace(f"{name}_ranges", rows.unionByName(markers, allowMissingColumns=True))
+            if name == "order_current":
+                # What is built from the orders next reads them as they are stored now.
+                stored = self.table(f"{name}_ranges").where(F.col("is_row") & F.col("id_range").isin(ranges))
+                c.orders = stored.drop("is_row", "id_range")
 
     def curated(self) -> Curated:
         """What reports read: the stored tables, with nothing left to clean."""

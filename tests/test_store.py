@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salescope import jobs
 from salescope.plans import kpis, rfm, store, subcategory
+from salescope.plans.curated import order_current, order_history_versions
 from salescope.sources.tables import load_tables
 
 
@@ -89,3 +90,11 @@ def test_rows_wait_for_what_they_refer_to(spark, tmp_path, sf0001):
     assert state() == (["unknown_product"], 0)
     kept.add("product", {"product": tables.product.where(F.col("product_id") == first["product_id"])})
     assert state() == ([], 1)
+
+
+def test_versions_are_merged_by_one_shuffle_and_one_sort(spark, sf0001):
+    tables = load_tables(spark, sf0001)
+    for merged in (order_current(tables.order_header, 4), order_history_versions(tables.order_header, 4)):
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == plan.count("Sort [") == 1
+        assert "Aggregate" not in plan
