@@ -1,6 +1,7 @@
 """Refresh runs and streams over tables stored as folders of part files."""
 
 import datetime as dt
+import threading
 
 import pytest
 
@@ -76,3 +77,13 @@ def test_late_revision_extends_the_cutoffs(spark, sf0001):
 
     c = Curated(Tables(spark, sf0001, order_header=spark.createDataFrame(rows, header.schema)))
     assert max(r.cutoff for r in late_arrival_restatement(c).collect()) == dt.date(2014, 10, 31)
+
+
+def test_refresh_publishes_reports_at_the_same_time(spark, sf0001, tmp_path):
+    met = threading.Barrier(2, timeout=60)
+
+    def report(c):
+        met.wait()  # until the other one is being built too
+        return spark.range(1)
+    published = refresh.refresh(spark, sf0001, str(tmp_path), {"one": report, "other": report})
+    assert {"one", "other"} <= {r["name"] for r in published.collect()}
