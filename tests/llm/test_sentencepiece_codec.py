@@ -1,9 +1,11 @@
 import os
 import random
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
+from salescope.llm import sentencepiece_codec
 from salescope.llm.queries import document_tokens
 from salescope.llm.sentencepiece_codec import UNIGRAM, PieceModel, decoded, encode_texts, load_model
 
@@ -56,3 +58,12 @@ def test_best_scored_segmentation_of_a_unigram_vocabulary():
     for word, ids in model.encode_words(words).items():
         pieces = [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)]
         assert abs(sum(model.scores[model.texts[i]] if i != 99 else model.lowest for i in pieces) - best(word)[0]) < 1e-9
+
+
+def test_pieces_are_handed_over_after_every_few_texts(monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "CHUNK_BYTES", 1000)
+    texts = pa.array([None, "", *["some made-up words " * 20] * 50])
+    parts = list(sentencepiece_codec.encoded([texts], load_model(MODEL)))
+    assert max(map(len, parts)) <= 4 and sum(map(len, parts)) == len(texts)
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    assert pa.concat_arrays(parts).to_pylist() == [None if t is None else library.encode(t) for t in texts.to_pylist()]
