@@ -48,6 +48,7 @@ BY_PRODUCT = [
     "subcategory_revenue_per_order",
     "other_revenue_growth",
     "focus_revenue_growth",
+    "quantity_growth",
 ]
 # Joins of totals per product, which are as few as the catalogue's rows.
 OF_TOTALS = {"product_sales_lifecycle": 1, "revenue_change_drivers": 1}
