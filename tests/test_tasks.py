@@ -54,6 +54,7 @@ BY_PRODUCT = [
     "comparable_days_scorecard",
     "product_sales_lifecycle",
     "revenue_expense_by_category",
+    "discount_cost",
 ]
 # Joins of totals per product, which are as few as the catalogue's rows.
 OF_TOTALS = {"product_sales_lifecycle": 1, "revenue_change_drivers": 1}
